@@ -68,14 +68,23 @@ LEFT JOIN {d.raw_table} r ON r.{d.key} = k.{d.key}
 """
 
 
+def _value_keys_sql(table: str) -> str:
+    """Keys of every filled value of the attribute in the raw dimension."""
+    dd = next(x for x in RETAIL.derived if x.output_table == table)
+    raw = RETAIL.dimension(dd.source).raw_table
+    return f"""
+SELECT v, CAST(row_number() OVER (ORDER BY md5(v), v) - 1 AS BIGINT) AS k
+FROM (SELECT DISTINCT coalesce({dd.attribute}, 'UNKNOWN') AS v FROM {raw}) r
+WHERE v <> 'UNKNOWN'
+"""
+
+
 def _derived_sql(table: str) -> str:
     dd = next(x for x in RETAIL.derived if x.output_table == table)
     return f"""
-SELECT v AS {dd.value_col},
-       CAST(CASE WHEN v = 'UNKNOWN' THEN -1
-            ELSE row_number() OVER (PARTITION BY v = 'UNKNOWN' ORDER BY md5(v), v) - 1
-            END AS BIGINT) AS {dd.key_col}
-FROM (SELECT DISTINCT {dd.attribute} AS v FROM ({_conformed_sql(dd.source)}) c) vals
+SELECT p.v AS {dd.value_col}, CAST(coalesce(kk.k, -1) AS BIGINT) AS {dd.key_col}
+FROM (SELECT DISTINCT {dd.attribute} AS v FROM ({_conformed_sql(dd.source)}) c) p
+LEFT JOIN ({_value_keys_sql(table)}) kk ON kk.v = p.v
 """
 
 

@@ -7,8 +7,9 @@ the lineage a lost executor would otherwise have to replay):
 2. Collect the four fact key sets in one pass over four fact columns and
    write them to the session's shared work folder. Conforming and auditing
    then join dimensions to these small sets instead of rescanning the fact.
-3. Derive and write the category, city and country dimensions; attach their
-   keys to item and store, and write the four conformed dimensions.
+3. Number the category, city and country values of the raw dimensions (a
+   small table per attribute, written to the work folder) and write the three
+   derived dimensions and the four conformed dimensions with those keys.
 4. Enrich and write the fact. Its lookups are dimension-sized.
 5. Write the four audit tables.
 6. Aggregate the written fact into the three daily tables.
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..operators.quality import enforce, key_check
 from ..session import new_work_dir
-from ..sources.parquet import read_raw, table_path_candidates
+from ..sources.parquet import RawTables, read_raw, table_path_candidates
 from ..sources.sinks import ensure_not_input, write_table
 from ..spec import RETAIL, RetailSpec
 from .model import RetailModel
@@ -63,8 +64,15 @@ def build_warehouse(spark: SparkSession, input_dir: str, output_dir: str,
     ensure_not_input(output_dir, input_paths(input_dir, spec))
     if shuffle_partitions:
         spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    out = output_dir.rstrip("/")
     raw = read_raw(spark, input_dir, spec.raw_tables)
+    return build_from_raw(spark, raw, output_dir, mode, spec, work_dir, files)
+
+
+def build_from_raw(spark: SparkSession, raw: RawTables, output_dir: str, mode: str = "raise",
+                   spec: RetailSpec = RETAIL, work_dir: str | None = None,
+                   files: int | None = None) -> DataFrame:
+    """Build the warehouse from already-read raw tables (see `build_warehouse`)."""
+    out = output_dir.rstrip("/")
     enforce(key_check(raw.tables, spec.key_checks), mode, "key check")
 
     work = work_dir or new_work_dir(spark, "build")
@@ -73,11 +81,13 @@ def build_warehouse(spark: SparkSession, input_dir: str, output_dir: str,
 
     model = RetailModel(raw, spec, keysets=keysets)
     for dd in spec.derived:
-        write_table(model.derived(dd.output_table), f"{out}/{dd.output_table}", files=files)
-    derived = {dd.output_table: spark.read.parquet(f"{out}/{dd.output_table}")
-               for dd in spec.derived}
+        write_table(model.value_keys(dd.output_table), f"{work}/{dd.output_table}_keys")
+    value_keys = {dd.output_table: spark.read.parquet(f"{work}/{dd.output_table}_keys")
+                  for dd in spec.derived}
 
-    model = RetailModel(raw, spec, keysets=keysets, derived=derived)
+    model = RetailModel(raw, spec, keysets=keysets, value_keys=value_keys)
+    for dd in spec.derived:
+        write_table(model.derived(dd.output_table), f"{out}/{dd.output_table}", files=files)
     for d in spec.dimensions:
         write_table(model.dimension(d.name), f"{out}/{d.output_table}", files=files)
     dims = {d.name: spark.read.parquet(f"{out}/{d.output_table}") for d in spec.dimensions}

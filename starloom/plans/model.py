@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.fill import fill_defaults
 from ..operators.aggregate import approx_daily_aggregate, daily_aggregate
 from ..operators.conform import conform_dimension, referenced_keys, unreferenced_rows
-from ..operators.derive import attach_key, derive_dimension
+from ..operators.derive import attach_key, derive_dimension, value_keys
 from ..operators.enrich import lookup
 from ..operators.timeseries import activity_bounds, calendar_spine, gap_fill, moving_averages
 from ..sources.parquet import RawTables
@@ -32,17 +32,17 @@ class RetailModel:
 
     `keysets`, when given, is a (dimension, key) table of the distinct filled
     fact keys, materialised by the build so that conforming and auditing do
-    not rescan the fact. `derived`, when given, maps derived table names to
-    already-written derived dimensions, whose keys are then reused.
+    not rescan the fact. `value_keys`, when given, maps derived table names to
+    already-written (value, key) tables, whose keys are then reused.
     """
 
     def __init__(self, raw: RawTables, spec: RetailSpec = RETAIL,
                  keysets: DataFrame | None = None,
-                 derived: dict[str, DataFrame] | None = None):
+                 value_keys: dict[str, DataFrame] | None = None):
         self.raw = raw
         self.spec = spec
         self._keysets = keysets
-        self._derived_given = dict(derived or {})
+        self._value_keys = dict(value_keys or {})
 
     # -- fact -----------------------------------------------------------------
     @cached_property
@@ -103,25 +103,55 @@ class RetailModel:
         d = self.spec.dimension(name)
         return unreferenced_rows(self.raw[d.raw_table], self.keys(name), d.key)
 
+    def value_keys(self, table: str) -> DataFrame:
+        """(value, key) for every filled value of a derived attribute in the raw dimension."""
+        if table in self._value_keys:
+            return self._value_keys[table]
+        dd = next(x for x in self.spec.derived if x.output_table == table)
+        raw = self.raw[self.spec.dimension(dd.source).raw_table]
+        return value_keys(raw, dd.attribute, dd.value_col, dd.key_col)
+
     def derived(self, table: str) -> DataFrame:
-        if table in self._derived_given:
-            return self._derived_given[table]
+        """The derived dimension: values the conformed dimension holds, with keys."""
         dd = next(x for x in self.spec.derived if x.output_table == table)
-        return derive_dimension(self.conformed(dd.source), dd.attribute, dd.value_col, dd.key_col)
+        return derive_dimension(self.conformed(dd.source), self.value_keys(table), dd.attribute,
+                                dd.value_col, dd.key_col)
 
     def dimension(self, name: str) -> DataFrame:
         """The conformed dimension with its derived keys attached."""
         out = self.conformed(name)
         for dd in self.spec.derived_of(name):
-            out = attach_key(out, self.derived(dd.output_table), dd.attribute, dd.value_col,
+            out = attach_key(out, self.value_keys(dd.output_table), dd.attribute, dd.value_col,
+                             dd.key_col, dd.parent_key_col)
+        return out
+
+    def keyed_raw(self, name: str) -> DataFrame:
+        """Raw dimension rows with the derived keys of their filled attributes.
+
+        For any referenced key this gives the same derived keys as the
+        conformed dimension, so fact lines can be keyed without first
+        collecting the fact's key set.
+        """
+        d = self.spec.dimension(name)
+        raw = self.raw[d.raw_table]
+        out = raw.select(d.key, *[F.coalesce(F.col(dd.attribute), F.lit("UNKNOWN"))
+                                  .alias(dd.attribute) for dd in self.spec.derived_of(name)])
+        for dd in self.spec.derived_of(name):
+            out = attach_key(out, self.value_keys(dd.output_table), dd.attribute, dd.value_col,
                              dd.key_col, dd.parent_key_col)
         return out
 
     # -- enriched fact --------------------------------------------------------
-    def fact_with(self, dims: dict[str, DataFrame] | None = None) -> DataFrame:
-        """The dated fact plus derived keys looked up from the dimensions."""
+    def fact_with(self, dims: dict[str, DataFrame] | None = None,
+                  lines: DataFrame | None = None) -> DataFrame:
+        """The dated fact plus derived keys looked up from the dimensions.
+
+        `dims` maps a dimension name to a table carrying its key and derived
+        keys (default: the raw dimension keyed by `keyed_raw`). `lines` replaces
+        the dated fact, e.g. by one micro-batch of a stream.
+        """
         dims = dims or {}
-        out = self.dated_fact
+        out = self.dated_fact if lines is None else lines
         added = [self.spec.date_col]
         lead = [self.spec.dimension("date").fact_key]
         for name in ("item", "store"):
@@ -131,7 +161,7 @@ class RetailModel:
             d = self.spec.dimension(name)
             dim = dims.get(name)
             if dim is None:
-                dim = self.dimension(name)
+                dim = self.keyed_raw(name)
             cols = {dd.parent_key_col: dd.fact_key_col for dd in derived}
             out = lookup(out, dim, d.fact_key, d.key, cols,
                          defaults={c: UNKNOWN_KEY for c in cols.values()})
