@@ -15,8 +15,12 @@ def unique_lookup(dim: DataFrame, key: str, columns: Mapping[str, str], as_key:
     lookup can never multiply fact lines. The aggregation runs over the
     dimension, which is small next to the fact, and is partially aggregated.
     """
+    grouped = dim.groupBy(F.col(key).alias(as_key))
+    if len(columns) == 1:
+        (src, dst), = columns.items()
+        return grouped.agg(F.min(src).alias(dst))
     packed = F.min(F.struct(*[F.col(src).alias(dst) for src, dst in columns.items()]))
-    return (dim.groupBy(F.col(key).alias(as_key)).agg(packed.alias("_v"))
+    return (grouped.agg(packed.alias("_v"))
             .select(as_key, *[F.col(f"_v.{dst}").alias(dst) for dst in columns.values()]))
 
 

@@ -11,9 +11,11 @@ the lineage a lost executor would otherwise have to replay):
    small table per attribute, written to the work folder) and write the three
    derived dimensions and the four conformed dimensions with those keys.
 4. Enrich and write the fact. Its lookups are dimension-sized.
-5. Write the four audit tables.
-6. Aggregate the written fact into the three daily tables.
-7. Compute the moving averages from the written store-level daily table.
+   The four audit tables are written alongside.
+5. Aggregate the written fact into the three daily tables.
+6. Compute the moving averages from the written store-level daily table.
+
+Independent writes within a stage are submitted as concurrent Spark jobs.
 
 Every table is written with overwrite, so rerunning after a stop leaves the
 same sixteen tables as an uninterrupted run.
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from ..operators.quality import enforce, key_check
 from ..session import new_work_dir
 from ..sources.parquet import RawTables, read_raw, table_path_candidates
-from ..sources.sinks import ensure_not_input, write_table
+from ..sources.sinks import ensure_not_input, write_table, write_tables
 from ..spec import RETAIL, RetailSpec
 from .model import RetailModel
 
@@ -53,24 +55,25 @@ def table_counts(spark: SparkSession, folder: str, tables) -> DataFrame:
 def build_warehouse(spark: SparkSession, input_dir: str, output_dir: str,
                     shuffle_partitions: int | None = None, mode: str = "raise",
                     spec: RetailSpec = RETAIL, work_dir: str | None = None,
-                    files: int | None = None) -> DataFrame:
+                    files: int | None = None, parallel: int = 4) -> DataFrame:
     """Build the warehouse and return (table_name, row_count) as read back.
 
     `mode` is "raise" to stop when a dimension key is not unique, or "warn" to
     carry on. `files` fixes the number of files per table (default: one per
     task). `work_dir` is where intermediate key sets go (default: a fresh
-    folder under the session's checkpoint folder).
+    folder under the session's checkpoint folder). `parallel` is how many
+    independent writes are submitted at once.
     """
     ensure_not_input(output_dir, input_paths(input_dir, spec))
     if shuffle_partitions:
         spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
     raw = read_raw(spark, input_dir, spec.raw_tables)
-    return build_from_raw(spark, raw, output_dir, mode, spec, work_dir, files)
+    return build_from_raw(spark, raw, output_dir, mode, spec, work_dir, files, parallel)
 
 
 def build_from_raw(spark: SparkSession, raw: RawTables, output_dir: str, mode: str = "raise",
                    spec: RetailSpec = RETAIL, work_dir: str | None = None,
-                   files: int | None = None) -> DataFrame:
+                   files: int | None = None, parallel: int = 4) -> DataFrame:
     """Build the warehouse from already-read raw tables (see `build_warehouse`)."""
     out = output_dir.rstrip("/")
     enforce(key_check(raw.tables, spec.key_checks), mode, "key check")
@@ -80,26 +83,24 @@ def build_from_raw(spark: SparkSession, raw: RawTables, output_dir: str, mode: s
     keysets = spark.read.parquet(f"{work}/keysets")
 
     model = RetailModel(raw, spec, keysets=keysets)
-    for dd in spec.derived:
-        write_table(model.value_keys(dd.output_table), f"{work}/{dd.output_table}_keys")
+    write_tables([(model.value_keys(dd.output_table), f"{work}/{dd.output_table}_keys")
+                  for dd in spec.derived], parallel)
     value_keys = {dd.output_table: spark.read.parquet(f"{work}/{dd.output_table}_keys")
                   for dd in spec.derived}
 
     model = RetailModel(raw, spec, keysets=keysets, value_keys=value_keys)
-    for dd in spec.derived:
-        write_table(model.derived(dd.output_table), f"{out}/{dd.output_table}", files=files)
-    for d in spec.dimensions:
-        write_table(model.dimension(d.name), f"{out}/{d.output_table}", files=files)
+    write_tables([(model.derived(dd.output_table), f"{out}/{dd.output_table}")
+                  for dd in spec.derived]
+                 + [(model.dimension(d.name), f"{out}/{d.output_table}") for d in spec.dimensions]
+                 + [(model.audit(d.name), f"{out}/{d.audit_table}") for d in spec.dimensions],
+                 parallel, files)
     dims = {d.name: spark.read.parquet(f"{out}/{d.output_table}") for d in spec.dimensions}
 
     write_table(model.fact_with(dims), f"{out}/{spec.fact_output}", files=files)
 
-    for d in spec.dimensions:
-        write_table(model.audit(d.name), f"{out}/{d.audit_table}", files=files)
-
     fact = spark.read.parquet(f"{out}/{spec.fact_output}")
-    for a in spec.daily:
-        write_table(model.daily(a.entity, source=fact), f"{out}/{a.output_table}", files=files)
+    write_tables([(model.daily(a.entity, source=fact), f"{out}/{a.output_table}")
+                  for a in spec.daily], parallel, files)
 
     store_daily = spark.read.parquet(f"{out}/{spec.daily_for(spec.ma_entity).output_table}")
     write_table(model.moving_averages(daily=store_daily), f"{out}/{spec.ma_output}", files=files)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,3 +64,23 @@ def write_table(df: DataFrame, path: str, files: int | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def write_tables(targets: Sequence[tuple[DataFrame, str]], parallel: int = 4,
+                 files: int | None = None, inputs: Iterable[str] = ()) -> None:
+    """Write several independent tables as concurrent Spark jobs.
+
+    Small dimension-sized jobs leave most executors idle when run one after
+    another; submitting them together lets the scheduler overlap them. Any
+    failure is raised after the others finish.
+    """
+    inputs = list(inputs)
+    if parallel <= 1 or len(targets) <= 1:
+        for df, path in targets:
+            write_table(df, path, files=files, inputs=inputs)
+        return
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(write_table, df, path, files, None, 1, inputs)
+                   for df, path in targets]
+        for f in futures:
+            f.result()
