@@ -6,6 +6,32 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
+
+# Largest lookup (estimated bytes) shipped whole to every executor.
+BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+
+
+def estimated_row_bytes(df: DataFrame) -> int:
+    """A generous per-row size: 8 bytes per fixed-width column, 64 per string."""
+    width = 16
+    for f in df.schema.fields:
+        width += 64 if isinstance(f.dataType, (StringType, BinaryType)) else 8
+    return width
+
+
+def bounded_broadcast(table: DataFrame, max_bytes: int | None = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark `table` for broadcast only when its measured size is under `max_bytes`.
+
+    The rows are counted (one job over a dimension-sized table), so the
+    decision rests on the data, not on a plan estimate. Above the bound the
+    table is returned unmarked and the join is shuffled as usual.
+    """
+    if max_bytes is None:
+        return table
+    if table.count() * estimated_row_bytes(table) <= max_bytes:
+        return F.broadcast(table)
+    return table
 
 
 def unique_lookup(dim: DataFrame, key: str, columns: Mapping[str, str], as_key: str) -> DataFrame:
@@ -25,14 +51,17 @@ def unique_lookup(dim: DataFrame, key: str, columns: Mapping[str, str], as_key:
 
 
 def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-           columns: Mapping[str, str], defaults: Mapping[str, object] | None = None) -> DataFrame:
+           columns: Mapping[str, str], defaults: Mapping[str, object] | None = None,
+           max_broadcast_bytes: int | None = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Left-join `columns` of `dim` onto `fact` by key; missing keys get `defaults`.
 
-    The row count of `fact` is unchanged. The physical join (broadcast or
-    shuffled) is left to the planner, which broadcasts only when the lookup's
-    measured size is under the session's broadcast threshold.
+    The row count of `fact` is unchanged. The lookup (one row per key, a few
+    fixed-width columns) is broadcast when its measured size is under
+    `max_broadcast_bytes`, so the fact is joined where it is read and never
+    shuffled for it; a larger lookup falls back to a shuffled join.
     """
-    table = unique_lookup(dim, dim_key, columns, fact_key)
+    table = bounded_broadcast(unique_lookup(dim, dim_key, columns, fact_key),
+                              max_broadcast_bytes)
     out = fact.join(table, fact_key, "left")
     for name, value in (defaults or {}).items():
         dtype = out.schema[name].dataType
