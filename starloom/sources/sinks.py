@@ -39,7 +39,7 @@ def ensure_not_input(target: str, inputs: Iterable[str]) -> None:
 
 def write_table(df: DataFrame, path: str, files: int | None = None,
                 partition_by: Sequence[str] | None = None, files_per_value: int = 1,
-                inputs: Iterable[str] = ()) -> None:
+                inputs: Iterable[str] = (), replace_partitions: bool = False) -> None:
     """Replace the content of `path` with `df` as Parquet.
 
     By default every task writes its own file, so the write is as parallel as
@@ -50,6 +50,9 @@ def write_table(df: DataFrame, path: str, files: int | None = None,
     written by `files_per_value` tasks: no task writes a file for every value,
     and a large value is still spread over several files.
 
+    With `replace_partitions`, only the partitions `df` holds rows for are
+    replaced (dynamic partition overwrite); the others stay as they are.
+
     Spark's overwrite replaces the folder only when the write job commits, and a
     rerun rewrites it from scratch, so a stopped write leaves no partial table
     behind once the job is run again.
@@ -63,6 +66,8 @@ def write_table(df: DataFrame, path: str, files: int | None = None,
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+        if replace_partitions:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
