@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators.aggregate import unit_totals
+from .operators.aggregate import distinct_count, unit_totals
 from .operators.quality import key_check as key_check_report
 from .operators.quality import orphan_keys
 from .operators.reports import (
-    monthly_rollup, top_members, unknown_total, unknown_total_left, units_by_label,
+    monthly_rollup, period_rollup, top_members, unknown_total, unknown_total_left,
+    units_by_label,
 )
 from .operators.sampling import drop_one_bucket, keep_one_bucket
 from .functions.fill import fill_defaults as fill_with_defaults
@@ -231,6 +232,34 @@ def monthly_store_units(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_rollup(m.daily("ss_store_sk"), "ss_store_sk", RETAIL.date_col)
 
 
+def weekly_store_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, units and net paid per store and calendar week (weeks start Monday)."""
+    m = model(spark, folder)
+    return period_rollup(m.daily("ss_store_sk"), "ss_store_sk", RETAIL.date_col, "week", "week")
+
+
+def customer_activity_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Per filled customer key: first and last dated sale day, tickets, lines and units.
+
+    Days come only from lines whose date key is in the calendar (NULL when a
+    customer has none), so the undated sentinel never poses as a first
+    purchase. Tickets are counted exactly with the two-step distinct count,
+    which keeps the house account's tickets spread over all tasks.
+    """
+    m = model(spark, folder)
+    d = RETAIL.dimension("date")
+    cal = m.calendar().select(F.col(d.key).alias(d.fact_key), F.col("d_date"))
+    lines = m.filled_fact.join(cal, d.fact_key, "left")
+    per_customer = lines.groupBy("ss_customer_sk").agg(
+        F.min("d_date").alias("first_d_date"), F.max("d_date").alias("last_d_date"),
+        F.count(F.lit(1)).alias("line_count"), F.sum(RETAIL.quantity_col).alias("sum_sold"))
+    tickets = distinct_count(lines, ["ss_customer_sk"], RETAIL.ticket_col)
+    return (per_customer.join(tickets, "ss_customer_sk")
+            .select("ss_customer_sk", "first_d_date", "last_d_date",
+                    F.col(f"cnt_dist_{RETAIL.ticket_col}").alias("ticket_count"),
+                    "line_count", "sum_sold"))
+
+
 def fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_raw(spark, folder)
     links = [(d.name, d.fact_key, raw[d.raw_table], d.key) for d in RETAIL.dimensions]

@@ -84,9 +84,20 @@ def units_by_label(fact: DataFrame, derived: DataFrame, fact_key: str, value_col
             .select(value_col, "line_count", "sum_sold"))
 
 
-def monthly_rollup(daily: DataFrame, entity: str, day: str) -> DataFrame:
-    """Roll a daily aggregate up to calendar months (first day of the month)."""
-    return (daily.groupBy(entity, F.trunc(day, "month").alias("month"))
+def period_rollup(daily: DataFrame, entity: str, day: str, unit: str, as_col: str) -> DataFrame:
+    """Roll a daily aggregate up to calendar periods ("month" or "week").
+
+    A period is named by its first day (weeks start on Monday). Lines, units
+    and net paid add up exactly; distinct counts cannot be rolled up and are
+    left out.
+    """
+    start = F.trunc(day, "month") if unit == "month" else F.date_trunc("week", day).cast("date")
+    return (daily.groupBy(entity, start.alias(as_col))
             .agg(F.sum("count_ss_item_sk").alias("line_count"),
                  F.sum("sum_ss_quantity").alias("sum_ss_quantity"),
                  F.sum("sum_ss_net_paid").alias("sum_ss_net_paid")))
+
+
+def monthly_rollup(daily: DataFrame, entity: str, day: str) -> DataFrame:
+    """Roll a daily aggregate up to calendar months (first day of the month)."""
+    return period_rollup(daily, entity, day, "month", "month")

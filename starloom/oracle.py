@@ -279,6 +279,22 @@ FROM ({DATED_FACT_SQL}) f GROUP BY 1, 2
 """
 
 
+_WEEKLY_SQL = f"""
+SELECT ss_store_sk, CAST(date_trunc('week', ss_d_date) AS DATE) AS week,
+       CAST(count(*) AS BIGINT) AS line_count, CAST(sum(ss_quantity) AS BIGINT) AS sum_ss_quantity,
+       CAST(sum(ss_net_paid) AS DECIMAL(27,2)) AS sum_ss_net_paid
+FROM ({DATED_FACT_SQL}) f GROUP BY 1, 2
+"""
+
+_CUSTOMER_SPAN_SQL = f"""
+SELECT f.ss_customer_sk, min(d.d_date) AS first_d_date, max(d.d_date) AS last_d_date,
+       CAST(count(DISTINCT f.ss_ticket_number) AS BIGINT) AS ticket_count,
+       CAST(count(*) AS BIGINT) AS line_count, CAST(sum(f.ss_quantity) AS BIGINT) AS sum_sold
+FROM ({FILLED_FACT_SQL}) f LEFT JOIN date_dim d ON d.d_date_sk = f.ss_sold_date_sk
+GROUP BY f.ss_customer_sk
+"""
+
+
 def _orphans_sql() -> str:
     parts = []
     for d in RETAIL.dimensions:
@@ -362,6 +378,8 @@ ORACLE_SQL: dict[str, str] = {
     "city_units": _label_units_sql("d_store_city"),
     "country_units": _label_units_sql("d_store_country"),
     "monthly_store_units": _MONTHLY_SQL,
+    "weekly_store_units": _WEEKLY_SQL,
+    "customer_activity_span": _CUSTOMER_SPAN_SQL,
     "fact_orphan_keys": _orphans_sql(),
     "sample_tickets": _SAMPLE_TICKETS_SQL,
     "sample_dimensions": _SAMPLE_DIMENSIONS_SQL,
