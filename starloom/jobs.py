@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.aggregate import distinct_count, unit_totals
+from .operators.enrich import unique_lookup
 from .operators.quality import key_check as key_check_report
 from .operators.quality import orphan_keys
 from .operators.reports import (
@@ -209,10 +210,15 @@ def unknown_sales_left(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _label_units(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Units per derived value: fact totals per key first, then keys to values."""
     m = model(spark, folder)
     dd = next(x for x in RETAIL.derived if x.output_table == table)
-    return units_by_label(m.fact, m.derived(table), dd.fact_key_col, dd.value_col,
-                          dd.key_col, RETAIL.quantity_col)
+    d = RETAIL.dimension(dd.source)
+    totals = unit_totals(m.filled_fact, d.fact_key, RETAIL.quantity_col)
+    lookup = unique_lookup(m.keyed_raw(dd.source), d.key, {dd.parent_key_col: dd.parent_key_col},
+                           d.fact_key)
+    return units_by_label(totals, d.fact_key, lookup, dd.parent_key_col, m.derived(table),
+                          dd.value_col, dd.key_col)
 
 
 def category_units(spark: SparkSession, folder: str) -> DataFrame:

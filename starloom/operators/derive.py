@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import assign_keys
+from .enrich import bounded_broadcast
 from ..spec import UNKNOWN_KEY, UNKNOWN_LABEL
 
 
@@ -39,8 +40,10 @@ def attach_key(dim: DataFrame, derived: DataFrame, attribute: str, value_col: st
     """Add the derived key of `attribute` to a dimension as `as_col`.
 
     The attribute moves to the front (it is the join column) and the key goes
-    last. The derived table has one row per value, so rows are not multiplied.
+    last. The derived table has one row per value, so rows are not multiplied;
+    it is broadcast when its measured size allows.
     """
-    lookup = derived.select(F.col(value_col).alias(attribute), F.col(key_col).alias(as_col))
+    lookup = bounded_broadcast(
+        derived.select(F.col(value_col).alias(attribute), F.col(key_col).alias(as_col)))
     out = dim.join(lookup, attribute, "left")
     return out.withColumn(as_col, F.coalesce(F.col(as_col), F.lit(UNKNOWN_KEY).cast("bigint")))

@@ -71,16 +71,21 @@ def unknown_total_left(totals: DataFrame, dim: DataFrame, key: str, dim_key: str
             .agg(F.sum("sum_sold").alias("sum_sold")))
 
 
-def units_by_label(fact: DataFrame, derived: DataFrame, fact_key: str, value_col: str,
-                   key_col: str, quantity: str) -> DataFrame:
-    """Lines and units per derived-dimension value, through the key on the fact.
-
-    The fact is aggregated by the small derived key first; only the aggregate
-    meets the derived table.
+def units_by_label(totals: DataFrame, entity: str, key_lookup: DataFrame, derived_key: str,
+                   derived: DataFrame, value_col: str, key_col: str) -> DataFrame:
+    """Lines and units per derived-dimension value.
+
+    `totals` holds (entity, line_count, sum_sold) per fact key, already
+    aggregated from the fact, so only one row per key meets the dimension.
+    `key_lookup` maps the entity key to its derived key (a key it lacks, an
+    orphan or -1, belongs to the unknown value, -1). Summing per-key totals
+    per derived key equals grouping the enriched fact lines by it.
     """
-    per_key = fact.groupBy(F.col(fact_key).alias(key_col)).agg(
-        F.count(F.lit(1)).alias("line_count"), F.sum(quantity).alias("sum_sold"))
-    return (per_key.join(derived.select(value_col, key_col), key_col)
+    keyed = (totals.join(key_lookup.select(entity, derived_key), entity, "left")
+             .withColumn(derived_key, F.coalesce(F.col(derived_key), F.lit(-1).cast("bigint"))))
+    per_value = keyed.groupBy(F.col(derived_key).alias(key_col)).agg(
+        F.sum("line_count").alias("line_count"), F.sum("sum_sold").alias("sum_sold"))
+    return (per_value.join(derived.select(value_col, key_col), key_col)
             .select(value_col, "line_count", "sum_sold"))
 
 
