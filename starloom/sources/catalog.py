@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def qualified(spark: SparkSession, name: str) -> str:
+    """`database`.`name`: a qualified name never resolves to a session view."""
+    return f"`{spark.catalog.currentDatabase()}`.`{name}`"
+
+
 def table_location(spark: SparkSession, name: str) -> str | None:
-    if not spark.catalog.tableExists(name):
+    if not spark.catalog.tableExists(name, spark.catalog.currentDatabase()):
         return None
-    for row in spark.sql(f"DESCRIBE TABLE EXTENDED `{name}`").collect():
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(spark, name)}").collect():
         if row["col_name"] == "Location":
             return row["data_type"].rstrip("/")
     return None
@@ -40,8 +45,9 @@ def declare_tables(spark: SparkSession, folder: str, tables: Iterable[str],
         if current is not None and not _same_location(current, path):
             if not replace:
                 raise ValueError(f"table {t} already names {current}, not {path}")
-            spark.sql(f"DROP TABLE `{t}`")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{t}` USING PARQUET LOCATION '{path}'")
+            spark.sql(f"DROP TABLE {qualified(spark, t)}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(spark, t)} USING PARQUET "
+                  f"LOCATION '{path}'")
         declared.append(t)
     return declared
 
@@ -60,7 +66,7 @@ def describe_tables(spark: SparkSession, tables: Iterable[str]) -> DataFrame:
     """(table_name, column_count, row_count) per declared table, through the catalog."""
     parts = []
     for t in tables:
-        df = spark.table(t)
+        df = spark.table(qualified(spark, t))
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(t).alias("table_name"), F.lit(len(df.columns)).cast("int").alias("column_count"),
             "row_count"))

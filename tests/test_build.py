@@ -146,3 +146,13 @@ def test_append_once_after_stop_between_append_and_marker(spark, scratch):
     append_once(spark, lines, f"{scratch}/t", fresh, "c")
     append_once(spark, lines, f"{scratch}/t", fresh, "c")
     assert sorted(r.x for r in spark.read.parquet(f"{scratch}/t").collect()) == [1, 2, 3, 3]
+
+
+def test_catalog_is_not_shadowed_by_session_views(spark, built, scratch):
+    _, out, counts = built
+    spark.createDataFrame([(1,)], "x int").createOrReplaceTempView("d_store")
+    declare_tables(spark, out, RETAIL.queryable_tables, replace=True)
+    got = {r.table_name: (r.column_count, r.row_count)
+           for r in describe_tables(spark, RETAIL.queryable_tables).collect()}
+    assert got["d_store"] == (31, counts["d_store"])
+    spark.catalog.dropTempView("d_store")
