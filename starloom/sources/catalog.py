@@ -14,7 +14,7 @@ def qualified(spark: SparkSession, name: str) -> str:
 
 
 def table_location(spark: SparkSession, name: str) -> str | None:
-    if not spark.catalog.tableExists(name, spark.catalog.currentDatabase()):
+    if not spark.catalog.tableExists(f"{spark.catalog.currentDatabase()}.{name}"):
         return None
     for row in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(spark, name)}").collect():
         if row["col_name"] == "Location":
