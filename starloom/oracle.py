@@ -343,6 +343,88 @@ _SAMPLE_DIMENSIONS_SQL = " UNION ALL ".join(
                        ("store", "s_store_sk", "s_store_id", 10)))
 
 
+_TABLE_SQL = {
+    "d_customer": _conformed_sql("customer"),
+    "d_date_dim": _conformed_sql("date"),
+    "d_item": _dimension_sql("item"),
+    "d_store": _dimension_sql("store"),
+    "d_item_category": _derived_sql("d_item_category"),
+    "d_store_city": _derived_sql("d_store_city"),
+    "d_store_country": _derived_sql("d_store_country"),
+    "f_store_sales": _fact_sql(),
+    "d_customer_invalid": _audit_sql("customer"),
+    "d_date_dim_invalid": _audit_sql("date"),
+    "d_item_invalid": _audit_sql("item"),
+    "d_store_invalid": _audit_sql("store"),
+    "a_store_sales_store_lvl": _daily_sql("ss_store_sk"),
+    "a_store_sales_customer_lvl": _daily_sql("ss_customer_sk"),
+    "a_store_sales_item_lvl": _daily_sql("ss_item_sk"),
+    "a_store_sales_store_quantity_ma": _ma_sql(),
+}
+
+# Number of columns of each table, as the build writes it.
+_TABLE_WIDTH = {"d_customer": 15, "d_date_dim": 28, "d_item": 23, "d_store": 31,
+                "d_item_category": 2, "d_store_city": 2, "d_store_country": 2,
+                "f_store_sales": 22, "a_store_sales_store_lvl": 30,
+                "a_store_sales_customer_lvl": 30, "a_store_sales_item_lvl": 30,
+                "a_store_sales_store_quantity_ma": 6}
+
+
+def _table_counts_sql(tables) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count "
+        f"FROM ({_TABLE_SQL[t]}) x" for t in tables)
+
+
+def _catalog_sql() -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, CAST({_TABLE_WIDTH[t]} AS INTEGER) AS column_count, "
+        f"CAST(count(*) AS BIGINT) AS row_count FROM ({_TABLE_SQL[t]}) x"
+        for t in RETAIL.queryable_tables)
+
+
+def _sample_counts_sql() -> str:
+    parts = [f"SELECT 'store_sales' AS table_name, CAST(count(*) AS BIGINT) AS row_count "
+             f"FROM ({_SAMPLE_TICKETS_SQL}) x"]
+    for t, b, m in (("store_customer", "c_customer_id", 8), ("item", "i_item_id", 8),
+                    ("store", "s_store_id", 10)):
+        parts.append(f"SELECT '{t}', CAST(count(*) AS BIGINT) FROM {t} "
+                     f"WHERE {_bucket_sql(b, m)} <> 0")
+    parts.append("SELECT 'date_dim', CAST(count(*) AS BIGINT) FROM date_dim")
+    return " UNION ALL ".join(parts)
+
+
+_CHECK_NAMES = ("fact_rows_kept", "one_row_per_key_customer", "one_row_per_key_item",
+                "one_row_per_key_store", "one_row_per_key_date", "audit_partition_customer",
+                "audit_partition_item", "audit_partition_store", "audit_partition_date",
+                "units_agree", "series_gap_free")
+
+# On inputs that keep their promises every law holds.
+_INVARIANTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS check_name, true AS passed" for c in _CHECK_NAMES)
+
+
+def _reports_sql() -> str:
+    parts = []
+    for report, (_, entity, names, _) in _REPORTS.items():
+        second = names[1] if len(names) > 1 else "CAST(NULL AS VARCHAR)"
+        parts.append(f"""
+SELECT 'top_{report}' AS report,
+       CAST(row_number() OVER (ORDER BY sum_sold DESC, {entity}) AS INTEGER) AS rank,
+       CAST({entity} AS BIGINT) AS entity_sk, {names[0]} AS name_1, {second} AS name_2,
+       sum_sold FROM ({_top_sql(report)}) t""")
+    for report, (_, _, names, _) in _REPORTS.items():
+        second = names[1] if len(names) > 1 else "CAST(NULL AS VARCHAR)"
+        parts.append(f"""
+SELECT 'unknown_{report}', CAST(1 AS INTEGER), CAST(NULL AS BIGINT), {names[0]}, {second},
+       sum_sold FROM ({_unknown_sql(report)}) u""")
+    return " UNION ALL ".join(parts)
+
+
+_PARTITIONED_SQL = (f"SELECT ss_d_date, CAST(count(*) AS BIGINT) AS row_count "
+                    f"FROM ({_fact_sql()}) f GROUP BY ss_d_date")
+
+
 ORACLE_SQL: dict[str, str] = {
     "scan_source": _scan_sql(),
     "fill_defaults": FILLED_FACT_SQL,
@@ -383,4 +465,19 @@ ORACLE_SQL: dict[str, str] = {
     "fact_orphan_keys": _orphans_sql(),
     "sample_tickets": _SAMPLE_TICKETS_SQL,
     "sample_dimensions": _SAMPLE_DIMENSIONS_SQL,
+    "sample_dataset": _sample_counts_sql(),
+    "warehouse_build": _table_counts_sql(RETAIL.warehouse_tables),
+    "warehouse_build_restart": _table_counts_sql(RETAIL.warehouse_tables),
+    "incremental_warehouse_build": _table_counts_sql(RETAIL.warehouse_tables),
+    "incremental_daily_refresh": _daily_sql("ss_store_sk"),
+    "catalog_tables": _catalog_sql(),
+    "warehouse_invariants": _INVARIANTS_SQL,
+    "warehouse_reports": _reports_sql(),
+    "sink_overwrite": _fact_sql(),
+    "sink_partitioned": _PARTITIONED_SQL,
+    "streaming_fact_sales": _fact_sql(),
+    "streaming_daily_store": _daily_sql("ss_store_sk"),
+    "streaming_daily_customer": _daily_sql("ss_customer_sk"),
+    "streaming_daily_item": _daily_sql("ss_item_sk"),
+    "streaming_moving_averages": _ma_sql(),
 }
