@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.aggregate import distinct_count, unit_totals
-from .operators.enrich import unique_lookup
+from .operators.enrich import lookup, unique_lookup
 from .operators.quality import key_check as key_check_report
 from .operators.quality import orphan_keys
 from .operators.reports import (
@@ -254,8 +254,7 @@ def customer_activity_span(spark: SparkSession, folder: str) -> DataFrame:
     """
     m = model(spark, folder)
     d = RETAIL.dimension("date")
-    cal = m.calendar().select(F.col(d.key).alias(d.fact_key), F.col("d_date"))
-    lines = m.filled_fact.join(cal, d.fact_key, "left")
+    lines = lookup(m.filled_fact, m.calendar(), d.fact_key, d.key, {"d_date": "d_date"})
     per_customer = lines.groupBy("ss_customer_sk").agg(
         F.min("d_date").alias("first_d_date"), F.max("d_date").alias("last_d_date"),
         F.count(F.lit(1)).alias("line_count"), F.sum(RETAIL.quantity_col).alias("sum_sold"))

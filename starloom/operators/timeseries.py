@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .enrich import bounded_broadcast
+
 
 def activity_bounds(daily: DataFrame, entity: str, day: str) -> DataFrame:
     """First and last day with rows, per entity."""
@@ -25,7 +27,7 @@ def calendar_spine(bounds: DataFrame, calendar: DataFrame, entity: str,
     """
     days = bounds.select(
         entity, F.explode(F.sequence(F.col("min_d_date"), F.col("max_d_date"))).alias(day))
-    cal = calendar.select(F.col(calendar_day).alias(day))
+    cal = bounded_broadcast(calendar.select(F.col(calendar_day).alias(day)))
     return days.join(cal, day).select(entity, day)
 
 

@@ -21,7 +21,7 @@ from ..functions.fill import fill_defaults
 from ..operators.aggregate import approx_daily_aggregate, daily_aggregate
 from ..operators.conform import conform_dimension, referenced_keys, unreferenced_rows
 from ..operators.derive import attach_key, derive_dimension, value_keys
-from ..operators.enrich import lookup
+from ..operators.enrich import bounded_broadcast, lookup, unique_lookup
 from ..operators.timeseries import activity_bounds, calendar_spine, gap_fill, moving_averages
 from ..sources.parquet import RawTables
 from ..spec import RETAIL, UNKNOWN_DATE, UNKNOWN_KEY, RetailSpec
@@ -74,8 +74,8 @@ class RetailModel:
     def undated_excluded_fact(self) -> DataFrame:
         """Fact lines whose date key exists in the calendar, with that date."""
         d = self.spec.dimension("date")
-        cal = self.calendar().select(F.col(d.key).alias(d.fact_key),
-                                     F.col("d_date").alias(self.spec.date_col))
+        cal = bounded_broadcast(unique_lookup(self.calendar(), d.key,
+                                              {"d_date": self.spec.date_col}, d.fact_key))
         return self.base_fact.join(cal, d.fact_key)
 
     # -- key sets and conformed dimensions ------------------------------------
