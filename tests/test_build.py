@@ -156,3 +156,13 @@ def test_catalog_is_not_shadowed_by_session_views(spark, built, scratch):
            for r in describe_tables(spark, RETAIL.queryable_tables).collect()}
     assert got["d_store"] == (31, counts["d_store"])
     spark.catalog.dropTempView("d_store")
+
+
+def test_build_from_a_written_sample(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.01"
+    sample_dataset(spark, folder, f"{scratch}/sample", seed=3).collect()
+    counts = {r.table_name: r.row_count
+              for r in build_warehouse(spark, f"{scratch}/sample", f"{scratch}/wh").collect()}
+    assert counts["f_store_sales"] == spark.read.parquet(f"{scratch}/sample/store_sales").count()
+    rows = validate_warehouse(spark, read_raw(spark, f"{scratch}/sample"), f"{scratch}/wh")
+    assert all(r.passed for r in rows.collect())
