@@ -27,6 +27,64 @@ BUSINESS_REPORTS = (
 )
 
 
+# The six reports in SQL over the opened warehouse's views. Units come from the
+# daily tables; ties at the cut-off go to the smaller key; a repeated
+# dimension key counts once.
+REPORT_SQL = {
+    "top_products": """
+        SELECT ag.ss_item_sk, dim.i_product_name, sum(ag.sum_ss_quantity) AS sum_sold
+        FROM a_store_sales_item_lvl ag
+        JOIN (SELECT i_item_sk, min(i_product_name) AS i_product_name FROM d_item
+              WHERE i_product_name <> 'UNKNOWN' GROUP BY i_item_sk) dim
+          ON ag.ss_item_sk = dim.i_item_sk
+        GROUP BY ag.ss_item_sk, dim.i_product_name
+        ORDER BY sum_sold DESC, ag.ss_item_sk
+        LIMIT 10""",
+    "top_stores": """
+        SELECT ag.ss_store_sk, dim.s_store_name, sum(ag.sum_ss_quantity) AS sum_sold
+        FROM a_store_sales_store_lvl ag
+        JOIN (SELECT s_store_sk, min(s_store_name) AS s_store_name FROM d_store
+              WHERE s_store_name <> 'UNKNOWN' GROUP BY s_store_sk) dim
+          ON ag.ss_store_sk = dim.s_store_sk
+        GROUP BY ag.ss_store_sk, dim.s_store_name
+        ORDER BY sum_sold DESC, ag.ss_store_sk
+        LIMIT 3""",
+    "top_customers": """
+        SELECT ag.ss_customer_sk, dim.n.c_first_name, dim.n.c_last_name,
+               sum(ag.sum_ss_quantity) AS sum_sold
+        FROM a_store_sales_customer_lvl ag
+        JOIN (SELECT c_customer_sk, min(named_struct('c_first_name', c_first_name,
+                                                     'c_last_name', c_last_name)) AS n
+              FROM d_customer
+              WHERE c_first_name <> 'UNKNOWN' AND c_last_name <> 'UNKNOWN'
+              GROUP BY c_customer_sk) dim
+          ON ag.ss_customer_sk = dim.c_customer_sk
+        GROUP BY ag.ss_customer_sk, dim.n.c_first_name, dim.n.c_last_name
+        ORDER BY sum_sold DESC, ag.ss_customer_sk
+        LIMIT 20""",
+    "unknown_products": """
+        SELECT 'UNKNOWN' AS i_product_name, sum(ag.sum_ss_quantity) AS sum_sold
+        FROM a_store_sales_item_lvl ag
+        LEFT SEMI JOIN (SELECT i_item_sk FROM d_item WHERE i_product_name = 'UNKNOWN') dim
+          ON ag.ss_item_sk = dim.i_item_sk
+        GROUP BY 'UNKNOWN'""",
+    "unknown_stores": """
+        SELECT 'UNKNOWN' AS s_store_name, sum(ag.sum_ss_quantity) AS sum_sold
+        FROM a_store_sales_store_lvl ag
+        LEFT SEMI JOIN (SELECT s_store_sk FROM d_store WHERE s_store_name = 'UNKNOWN') dim
+          ON ag.ss_store_sk = dim.s_store_sk
+        GROUP BY 'UNKNOWN'""",
+    "unknown_customers": """
+        SELECT 'UNKNOWN' AS c_first_name, 'UNKNOWN' AS c_last_name,
+               sum(ag.sum_ss_quantity) AS sum_sold
+        FROM a_store_sales_customer_lvl ag
+        LEFT SEMI JOIN (SELECT c_customer_sk FROM d_customer
+                        WHERE c_first_name = 'UNKNOWN' AND c_last_name = 'UNKNOWN') dim
+          ON ag.ss_customer_sk = dim.c_customer_sk
+        GROUP BY 'UNKNOWN'""",
+}
+
+
 def open_warehouse(spark: SparkSession, folder: str, spec: RetailSpec = RETAIL) -> dict:
     """Register the twelve non-audit tables of a built warehouse as views."""
     return register_views(spark, folder, spec.queryable_tables)
@@ -37,6 +95,11 @@ def warehouse_sql(spark: SparkSession, text: str) -> DataFrame:
     return spark.sql(text)
 
 
+def report_sql(spark: SparkSession, name: str) -> DataFrame:
+    """One report in its SQL form, over the opened warehouse."""
+    return warehouse_sql(spark, REPORT_SQL[name])
+
+
 def report(spark: SparkSession, name: str, spec: RetailSpec = RETAIL) -> DataFrame:
     """One report over the opened warehouse, in its own columns."""
     _, dim_name, entity, names, k = next(r for r in BUSINESS_REPORTS if r[0] == name)

@@ -166,3 +166,13 @@ def test_build_from_a_written_sample(spark, data_root, scratch):
     assert counts["f_store_sales"] == spark.read.parquet(f"{scratch}/sample/store_sales").count()
     rows = validate_warehouse(spark, read_raw(spark, f"{scratch}/sample"), f"{scratch}/wh")
     assert all(r.passed for r in rows.collect())
+
+
+def test_report_sql_equals_dataframe_form(spark, built):
+    from starloom.plans.reports import BUSINESS_REPORTS, open_warehouse, report, report_sql
+    _, out, _ = built
+    open_warehouse(spark, out)
+    for name, *_ in BUSINESS_REPORTS:
+        a = [tuple(r) for r in report_sql(spark, name).collect()]
+        b = [tuple(r) for r in report(spark, name).collect()]
+        assert a == b, name
