@@ -23,8 +23,9 @@ def test_matches_reference_sql(spark, data_root, connections, name, scale):
     assert compare(df, connections[scale], ORACLE_SQL[name]) == []
 
 
-def test_approx_distinct_within_bounds(spark, data_root):
-    folder = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approx_distinct_within_bounds(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
     for entity in ("ss_store_sk", "ss_customer_sk", "ss_item_sk"):
         exact = getattr(jobs, {"ss_store_sk": "daily_store", "ss_customer_sk": "daily_customer",
                                "ss_item_sk": "daily_item"}[entity])(spark, folder)
