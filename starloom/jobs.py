@@ -17,7 +17,7 @@ from .operators.enrich import lookup, unique_lookup
 from .operators.quality import key_check as key_check_report
 from .operators.quality import orphan_keys
 from .operators.reports import (
-    monthly_rollup, period_rollup, top_members, unknown_total, unknown_total_left,
+    monthly_rollup, period_rollup, top_members_by_totals, unknown_total_by_totals,
     units_by_label,
 )
 from .operators.sampling import drop_one_bucket, keep_one_bucket
@@ -162,14 +162,16 @@ def _top(spark: SparkSession, folder: str, report: str) -> DataFrame:
     dim_name, entity, names, k = REPORTS[report]
     m = model(spark, folder)
     d = RETAIL.dimension(dim_name)
-    return top_members(_totals(m, entity), m.conformed(dim_name), entity, d.key, names, k)
+    return top_members_by_totals(_totals(m, entity), m.raw[d.raw_table], entity, d.key,
+                                 names, k)
 
 
-def _unknown(spark: SparkSession, folder: str, report: str) -> DataFrame:
+def _unknown(spark: SparkSession, folder: str, report: str, label=None) -> DataFrame:
     dim_name, entity, names, _ = REPORTS[report]
     m = model(spark, folder)
     d = RETAIL.dimension(dim_name)
-    return unknown_total(_totals(m, entity), m.conformed(dim_name), entity, d.key, names)
+    return unknown_total_by_totals(_totals(m, entity), m.raw[d.raw_table], entity, d.key,
+                                   names, label)
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,12 +199,13 @@ def unknown_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unknown_sales_left(spark: SparkSession, folder: str) -> DataFrame:
-    m = model(spark, folder)
-    parts = []
-    for report, (dim_name, entity, names, _) in REPORTS.items():
-        d = RETAIL.dimension(dim_name)
-        parts.append(unknown_total_left(_totals(m, entity), m.conformed(dim_name), entity,
-                                        d.key, names, report))
+    """Unknown-member units per report, one row per report with unknown members.
+
+    The members are conformed to the fact's keys, so every member has sales
+    and each total equals its unknown report; `unknown_total_left` is the
+    operator for dimensions that may hold members without sales.
+    """
+    parts = [_unknown(spark, folder, report, ("report", report)) for report in REPORTS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -58,6 +58,46 @@ def unknown_total(totals: DataFrame, dim: DataFrame, key: str, dim_key: str,
     return hits.groupBy(*labels).agg(F.sum("sum_sold").alias("sum_sold"))
 
 
+def _named_totals(totals: DataFrame, dim: DataFrame, key: str, dim_key: str,
+                  names: Sequence[str], how: str) -> DataFrame:
+    """Totals joined once to the raw dimension's names, NULL names as 'UNKNOWN'."""
+    named = dim.select(F.col(dim_key).alias(key), *names)
+    joined = totals.select(key, "sum_sold").join(named, key, how)
+    return joined.select(key, "sum_sold", *[F.coalesce(F.col(n), F.lit(UNKNOWN_LABEL)).alias(n)
+                                            for n in names])
+
+
+def top_members_by_totals(totals: DataFrame, raw_dim: DataFrame, key: str, dim_key: str,
+                          names: Sequence[str], k: int) -> DataFrame:
+    """`top_members` in one pass: the per-key totals meet the raw dimension once.
+
+    The totals already hold one row per fact key, so joining them to raw rows
+    with known names gives the same members as the conformed dimension. A key
+    repeated in the dimension counts once, under its smallest names.
+    """
+    known = _named_totals(totals, raw_dim, key, dim_key, names, "inner").where(_all_known(names))
+    packed = F.min(F.struct(*[F.col(n) for n in names])).alias("_n")
+    per_key = known.groupBy(key).agg(F.max("sum_sold").alias("sum_sold"), packed)
+    return (per_key.select(key, *[F.col(f"_n.{n}").alias(n) for n in names], "sum_sold")
+            .orderBy(F.desc("sum_sold"), F.asc(key)).limit(k))
+
+
+def unknown_total_by_totals(totals: DataFrame, raw_dim: DataFrame, key: str, dim_key: str,
+                            names: Sequence[str], label: tuple[str, str] | None = None
+                            ) -> DataFrame:
+    """`unknown_total` in one pass: a key with no raw row, or a raw row whose
+    names are all unknown, is an unknown member; each counts once.
+
+    With `label` = (column, value) the single row is labelled by it instead of
+    by the name columns (the dimension-first form of several reports).
+    """
+    named = _named_totals(totals, raw_dim, key, dim_key, names, "left")
+    unknown = named.where(_all_unknown(names)).select(key, "sum_sold").distinct()
+    groups = ([F.lit(label[1]).alias(label[0])] if label
+              else [F.lit(UNKNOWN_LABEL).alias(n) for n in names])
+    return unknown.groupBy(*groups).agg(F.sum("sum_sold").alias("sum_sold"))
+
+
 def unknown_total_left(totals: DataFrame, dim: DataFrame, key: str, dim_key: str,
                        names: Sequence[str], report: str) -> DataFrame:
     """Dimension-first unknown total: one row whenever unknown members exist.
