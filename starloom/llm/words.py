@@ -7,10 +7,11 @@ with a chance of about 2**-64; jobs for which that matters compare the texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -130,3 +131,37 @@ def slices(batch: pa.RecordBatch, column: str, size: int = BLOCK) -> Iterator[pa
         high = max(low + 1, int(np.searchsorted(upto, before + size, "right")))
         yield batch.slice(low, high - low)
         low = high
+
+
+class WordMemo:
+    """Rows of numbers for words, each word worked out once until `limit` are held;
+    then the memo starts afresh, so its memory stays bounded."""
+
+    def __init__(self, table: Callable[[list[str]], np.ndarray], limit: int = 600_000) -> None:
+        self.table, self.limit = table, limit
+        self.width = table([]).shape[1]
+        self._reset()
+
+    def _reset(self) -> None:
+        self.keys, self.rows = pd.Index([], dtype=np.uint64), np.zeros((0, self.width))
+
+    def sums(self, words: Words) -> np.ndarray:
+        """For each text the sum of its words' rows."""
+        if len(self.keys) > self.limit:
+            self._reset()
+        codes, keys = pd.factorize(span_hashes(words.texts, words.start, words.end))
+        slots = self.keys.get_indexer(keys)
+        new = np.flatnonzero(slots < 0)
+        if len(new):
+            at = np.empty(len(keys), np.int64)
+            at[codes] = np.arange(len(codes))
+            raw = words.texts.tobytes()
+            spans = zip(words.start[at[new]].tolist(), words.end[at[new]].tolist())
+            slots[new] = len(self.keys) + np.arange(len(new))
+            self.rows = np.concatenate([self.rows, self.table([raw[s:e].decode() for s, e in spans])])
+            self.keys = self.keys.append(pd.Index(keys[new]))
+        slots = slots[codes]
+        upto = np.zeros((len(slots) + 1, self.width))
+        for column in range(self.width):
+            np.cumsum(self.rows[slots, column], out=upto[1:, column])
+        return upto[words.first[1:]] - upto[words.first[:-1]]
