@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from ..sources.parquet import read_table
-from . import language, packing, quality_model, text_rules, token_store
+from . import benchmark_leaks, language, packing, quality_model, text_rules, token_counts, token_store
 
 
 def vocabulary(name: str) -> str:
@@ -64,3 +64,14 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     judged = text_rules.judge(docs, labels, new_work_dir(spark, "rules"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "path_length")
+
+
+def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens of every document under a unigram vocabulary."""
+    pieces = token_counts.ranked_vocabulary(vocabulary("piece_bpe_32k.model"))
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), pieces)
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that documents hold, also with a few characters changed."""
+    return benchmark_leaks.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
