@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from ..sources.parquet import read_table
-from . import benchmark_leaks, language, packing, quality_model, text_rules, token_counts, token_store
+from . import benchmark_leaks, language, near_copies, packing, quality_model, text_rules, token_counts, token_store
 
 
 def vocabulary(name: str) -> str:
@@ -75,3 +75,8 @@ def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that documents hold, also with a few characters changed."""
     return benchmark_leaks.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that every document belongs to."""
+    return near_copies.near_copy_classes(read_table(spark, folder, "documents"), new_work_dir(spark, "near-copies"))
