@@ -187,7 +187,7 @@ def pack(pieces: DataFrame, path: str, size: int) -> DataFrame:
     spark = pieces.sparkSession
     # Written first: range-sorting reads its input twice, and the row numbers must stay.
     pieces.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/cut")
-    write_sorted(spark.read.parquet(f"{path}/cut"), "length", "row", f"{path}/pieces")
+    write_sorted(spark.read.parquet(f"{path}/cut").select("row", "length"), "length", "row", f"{path}/pieces")
     rows, lengths = read_sorted(spark, f"{path}/pieces", "length")
     waiting = {length: (0, n) for length, n in lengths.items()}
     gaps, gap_counts, sequences, placed = None, {}, 0, []
@@ -211,8 +211,10 @@ def pack(pieces: DataFrame, path: str, size: int) -> DataFrame:
                  .filter((F.col("number") >= F.col("low")) & (F.col("number") < F.col("high")))
                  .select("row", "length", "gap", (F.col("gap_low") + F.floor(own / F.col("per"))).alias("number"),
                          (own % F.col("per")).alias("place")))
-        placed.append(moved.join(open_gaps, ["gap", "number"]).select(
-            "row", "sequence_id", (size - F.col("free") + F.col("place") * F.col("length")).alias("offset")))
+        (moved.join(open_gaps, ["gap", "number"])
+         .select("row", "sequence_id", (size - F.col("free") + F.col("place") * F.col("length")).alias("offset"))
+         .write.parquet(f"{path}/placed-{step}"))
+        placed.append(f"{path}/placed-{step}")
         filled = open_gaps.join(moves.withColumnRenamed("gap", "to"), (F.col("gap") == F.col("to"))
                                 & (F.col("number") >= F.col("gap_low")) & (F.col("number") < F.col("gap_high")), "left")
         held = F.least("per", F.col("high") - F.col("low") - (F.col("number") - F.col("gap_low")) * F.col("per"))
@@ -221,10 +223,7 @@ def pack(pieces: DataFrame, path: str, size: int) -> DataFrame:
         gaps, gap_counts = read_sorted(spark, f"{path}/gaps-{step}", "gap")
     if not placed:
         return pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
-    places = placed[0]
-    for more in placed[1:]:
-        places = places.unionByName(more)
-    return rows.join(places, "row").drop("row", "number")
+    return spark.read.parquet(f"{path}/cut").join(spark.read.parquet(*placed), "row").drop("row")
 
 
 def packed_documents(docs: DataFrame, path: str, tokenizer: str, size: int = 4096, end_id: int = 1) -> DataFrame:
