@@ -1,4 +1,4 @@
-"""Connected components of links between nodes."""
+"""Helpers for joins on ids and for groups of linked nodes."""
 
 from __future__ import annotations
 
@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+FEW = 2_000_000
+
+
+def sent_if_few(ids: DataFrame) -> DataFrame:
+    """Rows of a few numbers each, marked to be sent to all tasks if there are at most FEW
+    (some tens of MB); else the join shuffles."""
+    return F.broadcast(ids) if ids.count() <= FEW else ids
+
+
 def components(links: DataFrame, path: str) -> DataFrame:
     """`node` and `component` (the least node of its component) for every node of `links`
     (a, b: long). `path` is a new shared folder.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from ..sources.parquet import read_table
-from . import benchmark_leaks, language, near_copies, packing, quality_model, text_rules, token_counts, token_store
+from . import benchmark_leaks, language, near_copies, packing, page_text, passages, quality_model, text_rules, token_counts, token_store
 
 
 def vocabulary(name: str) -> str:
@@ -80,3 +80,14 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies that every document belongs to."""
     return near_copies.near_copy_classes(read_table(spark, folder, "documents"), new_work_dir(spark, "near-copies"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too, also with changed words."""
+    return passages.shared_passages(read_table(spark, folder, "documents"), new_work_dir(spark, "passages"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = page_text.main_texts(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .groups import components
+from .groups import components, sent_if_few
 from .words import SPACE_OR_MARK, cut_words, mixed, slices, span_hashes, window_hashes
 
 SHINGLE = 5
@@ -131,12 +131,6 @@ def signatures(owner: np.ndarray, hashes: np.ndarray, log_weights: np.ndarray, t
     return out
 
 
-def _keep(ids: DataFrame, docs: DataFrame, column: str) -> DataFrame:
-    """Rows of `docs` whose `column` is in `ids`; ids are sent to all tasks only if they are few."""
-    few = ids.count() <= 2_000_000  # 16 MB
-    return docs.join(F.broadcast(ids) if few else ids, column, "left_semi")
-
-
 def near_copy_classes(docs: DataFrame, path: str) -> DataFrame:
     """doc_id and `class_id` (the least doc_id of its class) for each row of `docs` (doc_id,
     text). `path` is a new shared folder for the tables between steps."""
@@ -200,8 +194,8 @@ def near_copy_classes(docs: DataFrame, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), part.column("text")], ["node", "text"])
 
     paired = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    ids = _keep(paired, nodes, "node").select("doc_id").distinct()
-    texts = stored(_keep(ids, docs, "doc_id").mapInArrow(named, "node long, text string").dropDuplicates(["node"]), "texts")
+    ids = nodes.join(sent_if_few(paired), "node", "left_semi").select("doc_id").distinct()
+    texts = stored(docs.join(sent_if_few(ids), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(named, "node long, text string").dropDuplicates(["node"]), "texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

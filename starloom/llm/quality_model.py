@@ -88,8 +88,8 @@ def train(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     return np.frombuffer(found[0][0], np.float32).astype(float) if found else np.zeros(1 << BITS)
 
 
-def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """The rows of `docs` (any columns, with `text`) and their `score` from 0 to 1."""
+def score(docs: DataFrame, weights: np.ndarray, column: str = "score") -> DataFrame:
+    """The rows of `docs` (any columns, with `text`) and their score from 0 to 1 as `column`."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)  # 2**BITS numbers
 
     @F.pandas_udf("double")
@@ -101,4 +101,4 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             out.append(np.bincount(owner, value * w[place], part.num_rows) + w[0])
         return type(texts)(1 / (1 + np.exp(-np.concatenate(out))) if out else [], dtype=float)
 
-    return docs.withColumn("score", quality(F.col("text").cast("string")))
+    return docs.withColumn(column, quality(F.col("text").cast("string")))
