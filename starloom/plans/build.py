@@ -7,8 +7,8 @@ the lineage a lost executor would otherwise have to replay):
 2. Collect the four fact key sets in one pass over four fact columns and
    write them to the session's shared work folder. Conforming and auditing
    then join dimensions to these small sets instead of rescanning the fact.
-3. Number the category, city and country values of the raw dimensions (a
-   small table per attribute, written to the work folder) and write the three
+3. Number the category, city and country values of the raw dimensions (a small
+   table per attribute, kept in the warehouse for later loads) and write the three
    derived dimensions and the four conformed dimensions with those keys.
 4. Enrich and write the fact. Its lookups are dimension-sized.
    The four audit tables are written alongside.
@@ -31,6 +31,7 @@ from ..session import new_work_dir
 from ..sources.parquet import RawTables, read_raw, table_path_candidates
 from ..sources.sinks import ensure_not_input, write_table, write_tables
 from ..spec import RETAIL, RetailSpec
+from .loads import BUILDING, BUILT, record
 from .model import RetailModel
 
 
@@ -65,10 +66,14 @@ def build_warehouse(spark: SparkSession, input_dir: str, output_dir: str,
     independent writes are submitted at once.
     """
     ensure_not_input(output_dir, input_paths(input_dir, spec))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
     if shuffle_partitions:
         spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    raw = read_raw(spark, input_dir, spec.raw_tables)
-    return build_from_raw(spark, raw, output_dir, mode, spec, work_dir, files, parallel)
+    try:
+        raw = read_raw(spark, input_dir, spec.raw_tables)
+        return build_from_raw(spark, raw, output_dir, mode, spec, work_dir, files, parallel)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def build_from_raw(spark: SparkSession, raw: RawTables, output_dir: str, mode: str = "raise",
@@ -78,14 +83,16 @@ def build_from_raw(spark: SparkSession, raw: RawTables, output_dir: str, mode: s
     out = output_dir.rstrip("/")
     enforce(key_check(raw.tables, spec.key_checks), mode, "key check")
 
+    # Loads that came before belong to the tables that are replaced now.
+    record(spark, out, BUILDING)
     work = work_dir or new_work_dir(spark, "build")
     write_table(RetailModel(raw, spec).keysets, f"{work}/keysets")
     keysets = spark.read.parquet(f"{work}/keysets")
 
     model = RetailModel(raw, spec, keysets=keysets)
-    write_tables([(model.value_keys(dd.output_table), f"{work}/{dd.output_table}_keys")
+    write_tables([(model.value_keys(dd.output_table), f"{out}/_keys/{dd.output_table}")
                   for dd in spec.derived], parallel)
-    value_keys = {dd.output_table: spark.read.parquet(f"{work}/{dd.output_table}_keys")
+    value_keys = {dd.output_table: spark.read.parquet(f"{out}/_keys/{dd.output_table}")
                   for dd in spec.derived}
 
     model = RetailModel(raw, spec, keysets=keysets, value_keys=value_keys)
@@ -104,5 +111,6 @@ def build_from_raw(spark: SparkSession, raw: RawTables, output_dir: str, mode: s
 
     store_daily = spark.read.parquet(f"{out}/{spec.daily_for(spec.ma_entity).output_table}")
     write_table(model.moving_averages(daily=store_daily), f"{out}/{spec.ma_output}", files=files)
+    record(spark, out, BUILT)
 
     return table_counts(spark, out, spec.warehouse_tables)

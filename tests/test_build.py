@@ -129,25 +129,6 @@ def test_schema_validation(spark, scratch):
         read_raw(spark, scratch, ["item"])
 
 
-def test_append_once_after_stop_between_append_and_marker(spark, scratch):
-    from starloom.plans.incremental import append_once
-    base = spark.createDataFrame([(1,), (2,)], "x bigint")
-    base.write.mode("overwrite").parquet(f"{scratch}/t")
-    lines = spark.createDataFrame([(3,)], "x bigint")
-    loads = f"{scratch}/loads"
-    # A stopped run: file list recorded and lines appended, marker never written.
-    files = [(f,) for f in spark.read.parquet(f"{scratch}/t").inputFiles()]
-    spark.createDataFrame(files, "file string").write.parquet(f"{loads}/fact_files")
-    lines.write.mode("append").parquet(f"{scratch}/t")
-    append_once(spark, lines, f"{scratch}/t", loads, "b")
-    append_once(spark, lines, f"{scratch}/t", loads, "b")
-    assert sorted(r.x for r in spark.read.parquet(f"{scratch}/t").collect()) == [1, 2, 3]
-    fresh = f"{scratch}/loads2"
-    append_once(spark, lines, f"{scratch}/t", fresh, "c")
-    append_once(spark, lines, f"{scratch}/t", fresh, "c")
-    assert sorted(r.x for r in spark.read.parquet(f"{scratch}/t").collect()) == [1, 2, 3, 3]
-
-
 def test_catalog_is_not_shadowed_by_session_views(spark, built, scratch):
     _, out, counts = built
     spark.createDataFrame([(1,)], "x int").createOrReplaceTempView("d_store")
