@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.aggregate import distinct_count, unit_totals
-from .operators.enrich import lookup, unique_lookup
+from .operators.enrich import bounded_broadcast, lookup, unique_lookup
 from .operators.quality import key_check as key_check_report
 from .operators.quality import orphan_keys
 from .operators.reports import (
-    monthly_rollup, period_rollup, top_members_by_totals, unknown_total_by_totals,
+    period_units, top_members_by_totals, unknown_total_by_totals, unknown_total_left,
     units_by_label,
 )
 from .operators.sampling import drop_one_bucket, keep_one_bucket
@@ -199,17 +199,13 @@ def unknown_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unknown_sales_left(spark: SparkSession, folder: str) -> DataFrame:
-    """Unknown-member units per report, one row per report with unknown members.
-
-    The members are conformed to the fact's keys, so every member has sales
-    and each total equals its unknown report; `unknown_total_left` is the
-    operator for dimensions that may hold members without sales.
-    """
-    parts = [_unknown(spark, folder, report, ("report", report)) for report in REPORTS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Unknown-member units per report, starting from the dimension: a report has a row as
+    soon as its dimension holds an unknown member, with NULL where none of them has sales."""
+    m = model(spark, folder)
+    parts = [unknown_total_left(_totals(m, entity), m.conformed(dim_name), entity,
+                                RETAIL.dimension(dim_name).key, names, report)
+             for report, (dim_name, entity, names, _) in REPORTS.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def _label_units(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -237,14 +233,15 @@ def country_units(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_store_units(spark: SparkSession, folder: str) -> DataFrame:
-    m = model(spark, folder)
-    return monthly_rollup(m.daily("ss_store_sk"), "ss_store_sk", RETAIL.date_col)
+    """Lines, units and net paid per store and calendar month."""
+    return period_units(model(spark, folder).dated_fact, "ss_store_sk", RETAIL.date_col, "month",
+                        RETAIL.quantity_col, "ss_net_paid")
 
 
 def weekly_store_units(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, units and net paid per store and calendar week (weeks start Monday)."""
-    m = model(spark, folder)
-    return period_rollup(m.daily("ss_store_sk"), "ss_store_sk", RETAIL.date_col, "week", "week")
+    return period_units(model(spark, folder).dated_fact, "ss_store_sk", RETAIL.date_col, "week",
+                        RETAIL.quantity_col, "ss_net_paid")
 
 
 def customer_activity_span(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,6 +271,39 @@ def fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     return orphan_keys(raw[RETAIL.fact_table], links)
 
 
+def assortment_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales of every product over all its versions, products never sold included."""
+    raw = read_raw(spark, folder, ["item", "store_sales", "date_dim"])
+    day = unique_lookup(raw["date_dim"], "d_date_sk", {"d_date": "d_date"}, "ss_sold_date_sk")
+    sales = (raw["store_sales"].groupBy("ss_item_sk", "ss_sold_date_sk")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("ss_quantity", F.lit(0))).alias("units"))
+             .join(bounded_broadcast(day), "ss_sold_date_sk", "left").groupBy(F.col("ss_item_sk").alias("i_item_sk"))
+             .agg(F.sum("n").alias("n"), F.sum("units").alias("units"), F.min("d_date").alias("first"), F.max("d_date").alias("last")))
+    latest = F.max_by(F.struct("i_product_name", "i_category"), F.struct("i_rec_start_date", "i_item_sk"))
+    label = lambda c: F.coalesce(F.col(f"latest.{c}"), F.lit("UNKNOWN")).alias(c)
+    return (raw["item"].join(sales, "i_item_sk", "left").groupBy("i_item_id")
+            .agg(latest.alias("latest"), F.count(F.lit(1)).alias("version_count"), F.coalesce(F.sum("n"), F.lit(0)).alias("line_count"),
+                 F.sum("units").alias("sum_sold"), F.min("first").alias("first_sale"), F.max("last").alias("last_sale"))
+            .select("i_item_id", label("i_product_name"), label("i_category"), "version_count", "line_count", "sum_sold", "first_sale", "last_sale"))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the customers won in each month buy again in later months."""
+    raw = read_raw(spark, folder, ["store_sales", "date_dim"])
+    day = unique_lookup(raw["date_dim"], "d_date_sk", {"d_date": "d_date"}, "ss_sold_date_sk").filter("d_date != DATE'1990-01-01'")
+    months = (raw["store_sales"].filter("ss_customer_sk != -1").join(bounded_broadcast(day), "ss_sold_date_sk")
+              .groupBy("ss_customer_sk", F.trunc("d_date", "month").alias("month"))
+              .agg(F.sum(F.coalesce("ss_net_paid", F.lit(0))).alias("paid")))
+    cohorts = months.groupBy("ss_customer_sk").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    active = (months.join(cohorts, "ss_customer_sk").groupBy("cohort_month", since.alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("paid").cast("decimal(17,2)").alias("sum_net_paid")))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "sum_net_paid")
+
+
 # -- sampling -----------------------------------------------------------------
 TICKET_BUCKETS = 50
 ID_BUCKETS = {"store_customer": ("c_customer_sk", "c_customer_id", 8),

@@ -75,33 +75,19 @@ def daily_aggregate(fact: DataFrame, day: str, entity: str, count_col: str,
 
 
 def approx_daily_aggregate(fact: DataFrame, day: str, entity: str, count_col: str,
-                           distinct: Sequence[str], rsd: float = 0.02) -> DataFrame:
-    """Exact line counts with HyperLogLog++ distinct estimates per (day, entity).
-
-    Each estimate is a fixed-size sketch merged across partitions, so there is
-    no expand step and a single shuffle. Spark's sketch is dense: its size per
-    group grows as 1/rsd^2 (about 3.3 KB at 0.02, 13 KB at 0.01), and a daily
-    grain has very many groups, so `rsd` trades memory against accuracy. At
-    0.02 an estimate 20% off is ten standard errors away, and small groups,
-    the vast majority, come out exact.
+                           distinct: Sequence[str], log_registers: int = 12) -> DataFrame:
+    """Exact line counts with sketched distinct counts per (day, entity).
+
+    Each count is a sketch merged across partitions, so there is no expand step and a
+    single shuffle. A sketch lists its values' hashes until they are some hundreds and
+    only then turns into 2**log_registers registers (about 1.6% error), so the many
+    small groups of a daily grain stay small and their counts come out exact.
     """
     aggs: list[Column] = [F.count(count_col).alias(f"count_{count_col}")]
-    aggs += [robust_approx_distinct(F.col(c), rsd).alias(f"approx_dist_{c}") for c in distinct]
+    aggs += [F.hll_sketch_estimate(F.hll_sketch_agg(c, log_registers)).alias(f"approx_dist_{c}") for c in distinct]
     return fact.groupBy(day, entity).agg(*aggs)
 
 
-def robust_approx_distinct(value: Column, rsd: float) -> Column:
-    """The larger of two HyperLogLog++ estimates over independently salted hashes.
-
-    A sketch can only under-count a small group (two values sharing a register
-    look like one), so a group of two may read as one, 50% off. Two sketches
-    rarely collide on the same group, and their maximum removes nearly all of
-    those misses for about the memory of one sketch at half the error.
-    """
-    salted = F.when(value.isNotNull(), F.xxhash64(value, F.lit("second sketch")))
-    return F.greatest(F.approx_count_distinct(value, rsd), F.approx_count_distinct(salted, rsd))
-
-
 def unit_totals(rows: DataFrame, entity: str, quantity: str, as_key: str | None = None,
                 lines: str | None = None) -> DataFrame:
     """Total units per entity (and optionally lines), from fact or daily rows.

@@ -8,30 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-# Largest lookup (estimated bytes) shipped whole to every executor.
+# Largest lookup (measured bytes) shipped whole to every executor.
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 
 
-def estimated_row_bytes(df: DataFrame) -> int:
-    """A generous per-row size: 8 bytes per fixed-width column, 64 per string."""
-    width = 16
-    for f in df.schema.fields:
-        width += 64 if isinstance(f.dataType, (StringType, BinaryType)) else 8
-    return width
+def measured_bytes(table: DataFrame) -> int:
+    """The size of a table's rows: their number, at 8 bytes a field, and the bytes of all texts."""
+    texts = [F.octet_length(f.name) for f in table.schema.fields if isinstance(f.dataType, (StringType, BinaryType))]
+    rows, *sizes = table.agg(F.count(F.lit(1)), *[F.sum(t) for t in texts]).first()
+    return rows * 8 * (len(table.columns) + 2) + sum(size or 0 for size in sizes)
 
 
 def bounded_broadcast(table: DataFrame, max_bytes: int | None = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark `table` for broadcast only when its measured size is under `max_bytes`.
 
-    The rows are counted (one job over a dimension-sized table), so the
-    decision rests on the data, not on a plan estimate. Above the bound the
-    table is returned unmarked and the join is shuffled as usual.
+    The measuring is one job over a dimension-sized table, so the decision rests on the
+    data, not on a plan estimate. Above the bound the table is returned unmarked and the
+    join is shuffled as usual.
     """
-    if max_bytes is None:
+    if max_bytes is None or measured_bytes(table) > max_bytes:
         return table
-    if table.count() * estimated_row_bytes(table) <= max_bytes:
-        return F.broadcast(table)
-    return table
+    return F.broadcast(table)
 
 
 def unique_lookup(dim: DataFrame, key: str, columns: Mapping[str, str], as_key: str) -> DataFrame:

@@ -59,12 +59,6 @@ def orphan_keys(fact: DataFrame, links: Sequence[tuple[str, str, DataFrame, str]
     return counts.join(known, ["dimension", "orphan_key"], "left_anti")
 
 
-def check_row(name: str, passed: Column, source: DataFrame) -> DataFrame:
-    """A one-row (check_name, passed) frame from an aggregate over `source`."""
-    return source.agg(passed.alias("passed")).select(
-        F.lit(name).alias("check_name"), F.coalesce(F.col("passed"), F.lit(False)).alias("passed"))
-
-
 def enforce(report: DataFrame, mode: str = "raise", label: str = "check") -> list:
     """Collect a small pass/fail report and stop on a failure in raise mode.
 

@@ -129,20 +129,14 @@ def units_by_label(totals: DataFrame, entity: str, key_lookup: DataFrame, derive
             .select(value_col, "line_count", "sum_sold"))
 
 
-def period_rollup(daily: DataFrame, entity: str, day: str, unit: str, as_col: str) -> DataFrame:
-    """Roll a daily aggregate up to calendar periods ("month" or "week").
+def period_units(lines: DataFrame, entity: str, day: str, unit: str, quantity: str,
+                 money: str) -> DataFrame:
+    """Lines, units and net paid per entity and calendar period ("month" or "week").
 
-    A period is named by its first day (weeks start on Monday). Lines, units
-    and net paid add up exactly; distinct counts cannot be rolled up and are
-    left out.
+    A period is named by its first day (weeks start on Monday). `lines` are dated fact
+    lines; one pass over them with a partial sum in each task is all it takes.
     """
     start = F.trunc(day, "month") if unit == "month" else F.date_trunc("week", day).cast("date")
-    return (daily.groupBy(entity, start.alias(as_col))
-            .agg(F.sum("count_ss_item_sk").alias("line_count"),
-                 F.sum("sum_ss_quantity").alias("sum_ss_quantity"),
-                 F.sum("sum_ss_net_paid").alias("sum_ss_net_paid")))
-
-
-def monthly_rollup(daily: DataFrame, entity: str, day: str) -> DataFrame:
-    """Roll a daily aggregate up to calendar months (first day of the month)."""
-    return period_rollup(daily, entity, day, "month", "month")
+    return (lines.groupBy(entity, start.alias(unit))
+            .agg(F.count(F.lit(1)).alias("line_count"), F.sum(quantity).alias(f"sum_{quantity}"),
+                 F.sum(money).cast("decimal(27,2)").alias(f"sum_{money}")))

@@ -425,6 +425,35 @@ _PARTITIONED_SQL = (f"SELECT ss_d_date, CAST(count(*) AS BIGINT) AS row_count "
                     f"FROM ({_fact_sql()}) f GROUP BY ss_d_date")
 
 
+_ASSORTMENT_SQL = """
+WITH version AS (
+    SELECT *, row_number() OVER (PARTITION BY i_item_id ORDER BY i_rec_start_date DESC, i_item_sk DESC) AS age FROM item),
+sold AS (
+    SELECT i.i_item_id, count(*) AS n, sum(coalesce(ss_quantity, 0)) AS units, min(d_date) AS a, max(d_date) AS b
+    FROM store_sales JOIN item i ON ss_item_sk = i_item_sk LEFT JOIN date_dim ON ss_sold_date_sk = d_date_sk GROUP BY 1)
+SELECT v.i_item_id, coalesce(v.i_product_name, 'UNKNOWN') AS i_product_name, coalesce(v.i_category, 'UNKNOWN') AS i_category,
+       (SELECT count(*) FROM item i WHERE i.i_item_id = v.i_item_id) AS version_count, coalesce(n, 0) AS line_count,
+       units AS sum_sold, a AS first_sale, b AS last_sale
+FROM version v LEFT JOIN sold ON v.i_item_id = sold.i_item_id WHERE age = 1"""
+
+_RETENTION_SQL = """
+WITH line AS (
+    SELECT ss_customer_sk AS c, date_trunc('month', d_date)::DATE AS m, coalesce(ss_net_paid, 0) AS paid
+    FROM store_sales JOIN date_dim ON ss_sold_date_sk = d_date_sk
+    WHERE ss_customer_sk <> -1 AND d_date <> DATE '1990-01-01'),
+won AS (SELECT c, min(m) AS cohort FROM line GROUP BY c),
+size AS (SELECT cohort, count(*) AS n FROM won GROUP BY cohort)
+SELECT cohort AS cohort_month, datediff('month', cohort, m) AS months_since, any_value(n) AS cohort_size,
+       count(DISTINCT c) AS active_customers, count(DISTINCT c) / any_value(n) AS retention, sum(paid) AS sum_net_paid
+FROM line JOIN won USING (c) JOIN size USING (cohort) GROUP BY cohort, m"""
+
+_SALES_BY_YEAR_SQL = """
+SELECT coalesce(d_year, 0) AS d_year, coalesce(i_category, 'UNKNOWN') AS ic_category, coalesce(s_country, 'UNKNOWN') AS sc_country,
+       count(*) AS line_count, sum(coalesce(ss_quantity, 0)) AS sum_sold, sum(coalesce(ss_net_paid, 0)) AS sum_net_paid
+FROM store_sales LEFT JOIN date_dim ON ss_sold_date_sk = d_date_sk
+LEFT JOIN item ON ss_item_sk = i_item_sk LEFT JOIN store ON ss_store_sk = s_store_sk GROUP BY 1, 2, 3"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "scan_source": _scan_sql(),
     "fill_defaults": FILLED_FACT_SQL,
@@ -461,6 +490,9 @@ ORACLE_SQL: dict[str, str] = {
     "country_units": _label_units_sql("d_store_country"),
     "monthly_store_units": _MONTHLY_SQL,
     "weekly_store_units": _WEEKLY_SQL,
+    "assortment_sales": _ASSORTMENT_SQL,
+    "customer_retention": _RETENTION_SQL,
+    "warehouse_sql": _SALES_BY_YEAR_SQL,
     "customer_activity_span": _CUSTOMER_SPAN_SQL,
     "fact_orphan_keys": _orphans_sql(),
     "sample_tickets": _SAMPLE_TICKETS_SQL,

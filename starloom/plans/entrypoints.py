@@ -18,7 +18,7 @@ from ..spec import RETAIL
 from .build import build_warehouse, input_paths
 from .invariants import validate_warehouse
 from .model import RetailModel
-from .reports import business_reports
+from .reports import SALES_BY_YEAR, business_reports, open_warehouse, warehouse_sql
 from .sample import sample_dataset
 
 
@@ -38,6 +38,12 @@ def warehouse_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     return business_reports(spark, built_warehouse(spark, folder))
 
 
+def warehouse_sql_job(spark: SparkSession, folder: str, query: str = SALES_BY_YEAR) -> DataFrame:
+    """Build, open the warehouse by name, and answer one SQL query over it."""
+    open_warehouse(spark, built_warehouse(spark, folder))
+    return warehouse_sql(spark, query)
+
+
 def warehouse_invariants_job(spark: SparkSession, folder: str) -> DataFrame:
     out = built_warehouse(spark, folder)
     return validate_warehouse(spark, read_raw(spark, folder), out)

@@ -51,8 +51,8 @@ def warehouse_checks(spark: SparkSession, raw: RawTables, folder: str,
         per_key = dim.groupBy(d.key).agg(F.count(F.lit(1)).alias("n"))
         joined = keys.join(per_key, d.key, "full")
         rows.append(_row(f"one_row_per_key_{d.name}", joined.agg(
-            F.min(F.coalesce(F.col("n") == 1, F.lit(False))
-                  & F.col(d.key).isNotNull()).alias("ok"))))
+            F.coalesce(F.min(F.coalesce(F.col("n") == 1, F.lit(False)) & F.col(d.key).isNotNull()),
+                       F.lit(True)).alias("ok"))))  # without keys there is nothing to break
 
     for d in spec.dimensions:
         raw_dim = raw[d.raw_table]

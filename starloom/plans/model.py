@@ -181,10 +181,10 @@ class RetailModel:
         return daily_aggregate(src, self.spec.date_col, entity, self.spec.count_col,
                                a.distinct, self.spec.measures)
 
-    def approx_daily(self, entity: str, rsd: float = 0.02) -> DataFrame:
+    def approx_daily(self, entity: str) -> DataFrame:
         a = self.spec.daily_for(entity)
         return approx_daily_aggregate(self.dated_fact, self.spec.date_col, entity,
-                                      self.spec.count_col, a.distinct, rsd)
+                                      self.spec.count_col, a.distinct)
 
     # -- series ---------------------------------------------------------------
     def _daily_mean(self, source: DataFrame) -> DataFrame:

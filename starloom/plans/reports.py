@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..operators.aggregate import unit_totals
 from ..operators.reports import top_members, unknown_total
 from ..sources.catalog import register_views
-from ..spec import RETAIL, RetailSpec
+from ..spec import RETAIL, UNKNOWN_LABEL, RetailSpec
 
 # Report name -> (dimension, daily entity, name columns, top-k or None for unknown totals).
 BUSINESS_REPORTS = (
@@ -27,62 +27,35 @@ BUSINESS_REPORTS = (
 )
 
 
-# The six reports in SQL over the opened warehouse's views. Units come from the
-# daily tables; ties at the cut-off go to the smaller key; a repeated
-# dimension key counts once.
-REPORT_SQL = {
-    "top_products": """
-        SELECT ag.ss_item_sk, dim.i_product_name, sum(ag.sum_ss_quantity) AS sum_sold
-        FROM a_store_sales_item_lvl ag
-        JOIN (SELECT i_item_sk, min(i_product_name) AS i_product_name FROM d_item
-              WHERE i_product_name <> 'UNKNOWN' GROUP BY i_item_sk) dim
-          ON ag.ss_item_sk = dim.i_item_sk
-        GROUP BY ag.ss_item_sk, dim.i_product_name
-        ORDER BY sum_sold DESC, ag.ss_item_sk
-        LIMIT 10""",
-    "top_stores": """
-        SELECT ag.ss_store_sk, dim.s_store_name, sum(ag.sum_ss_quantity) AS sum_sold
-        FROM a_store_sales_store_lvl ag
-        JOIN (SELECT s_store_sk, min(s_store_name) AS s_store_name FROM d_store
-              WHERE s_store_name <> 'UNKNOWN' GROUP BY s_store_sk) dim
-          ON ag.ss_store_sk = dim.s_store_sk
-        GROUP BY ag.ss_store_sk, dim.s_store_name
-        ORDER BY sum_sold DESC, ag.ss_store_sk
-        LIMIT 3""",
-    "top_customers": """
-        SELECT ag.ss_customer_sk, dim.n.c_first_name, dim.n.c_last_name,
-               sum(ag.sum_ss_quantity) AS sum_sold
-        FROM a_store_sales_customer_lvl ag
-        JOIN (SELECT c_customer_sk, min(named_struct('c_first_name', c_first_name,
-                                                     'c_last_name', c_last_name)) AS n
-              FROM d_customer
-              WHERE c_first_name <> 'UNKNOWN' AND c_last_name <> 'UNKNOWN'
-              GROUP BY c_customer_sk) dim
-          ON ag.ss_customer_sk = dim.c_customer_sk
-        GROUP BY ag.ss_customer_sk, dim.n.c_first_name, dim.n.c_last_name
-        ORDER BY sum_sold DESC, ag.ss_customer_sk
-        LIMIT 20""",
-    "unknown_products": """
-        SELECT 'UNKNOWN' AS i_product_name, sum(ag.sum_ss_quantity) AS sum_sold
-        FROM a_store_sales_item_lvl ag
-        LEFT SEMI JOIN (SELECT i_item_sk FROM d_item WHERE i_product_name = 'UNKNOWN') dim
-          ON ag.ss_item_sk = dim.i_item_sk
-        GROUP BY 'UNKNOWN'""",
-    "unknown_stores": """
-        SELECT 'UNKNOWN' AS s_store_name, sum(ag.sum_ss_quantity) AS sum_sold
-        FROM a_store_sales_store_lvl ag
-        LEFT SEMI JOIN (SELECT s_store_sk FROM d_store WHERE s_store_name = 'UNKNOWN') dim
-          ON ag.ss_store_sk = dim.s_store_sk
-        GROUP BY 'UNKNOWN'""",
-    "unknown_customers": """
-        SELECT 'UNKNOWN' AS c_first_name, 'UNKNOWN' AS c_last_name,
-               sum(ag.sum_ss_quantity) AS sum_sold
-        FROM a_store_sales_customer_lvl ag
-        LEFT SEMI JOIN (SELECT c_customer_sk FROM d_customer
-                        WHERE c_first_name = 'UNKNOWN' AND c_last_name = 'UNKNOWN') dim
-          ON ag.ss_customer_sk = dim.c_customer_sk
-        GROUP BY 'UNKNOWN'""",
-}
+def report_query(name: str, spec: RetailSpec = RETAIL) -> str:
+    """The text of a report: units of each key first, then the names of the keys that count."""
+    _, dim_name, entity, names, k = next(r for r in BUSINESS_REPORTS if r[0] == name)
+    d = spec.dimension(dim_name)
+    wanted = " AND ".join(f"{n} {'=' if k is None else '<>'} '{UNKNOWN_LABEL}'" for n in names)
+    columns = ", ".join(names)
+    ctes = f"""
+        WITH units AS (SELECT {entity}, sum(sum_ss_quantity) AS sum_sold
+                       FROM {spec.daily_for(entity).output_table} GROUP BY {entity}),
+             members AS (SELECT {d.key} AS {entity}, min(struct({columns})) AS named
+                         FROM {d.output_table} WHERE {wanted} GROUP BY {d.key})"""
+    if k is None:
+        return f"""{ctes}
+        SELECT named.*, sum(sum_sold) AS sum_sold FROM units JOIN members USING ({entity}) GROUP BY named"""
+    return f"""{ctes}
+        SELECT {entity}, named.*, sum_sold FROM units JOIN members USING ({entity})
+        ORDER BY sum_sold DESC, {entity} LIMIT {k}"""
+
+
+# Sales by year, item category and store country; lines without a calendar day have year 0.
+SALES_BY_YEAR = """
+    SELECT CAST(CASE WHEN d.d_year > 0 THEN d.d_year ELSE 0 END AS INT) AS d_year, ic_category, sc_country,
+           count(*) AS line_count, sum(f.ss_quantity) AS sum_sold,
+           CAST(sum(f.ss_net_paid) AS DECIMAL(17,2)) AS sum_net_paid
+    FROM f_store_sales f
+    LEFT JOIN d_date_dim d ON f.ss_sold_date_sk = d.d_date_sk
+    JOIN d_item_category ON f.ss_item_category_sk = ic_category_sk
+    JOIN d_store_country ON f.ss_store_country_sk = sc_country_sk
+    GROUP BY 1, 2, 3"""
 
 
 def open_warehouse(spark: SparkSession, folder: str, spec: RetailSpec = RETAIL) -> dict:
@@ -97,7 +70,7 @@ def warehouse_sql(spark: SparkSession, text: str) -> DataFrame:
 
 def report_sql(spark: SparkSession, name: str) -> DataFrame:
     """One report in its SQL form, over the opened warehouse."""
-    return warehouse_sql(spark, REPORT_SQL[name])
+    return warehouse_sql(spark, report_query(name))
 
 
 def report(spark: SparkSession, name: str, spec: RetailSpec = RETAIL) -> DataFrame:

@@ -38,29 +38,32 @@ def ensure_not_input(target: str, inputs: Iterable[str]) -> None:
 
 
 def write_table(df: DataFrame, path: str, files: int | None = None,
-                partition_by: Sequence[str] | None = None, files_per_value: int = 1,
+                partition_by: Sequence[str] | None = None, files_per_value: int | None = None,
                 inputs: Iterable[str] = (), replace_partitions: bool = False) -> None:
     """Replace the content of `path` with `df` as Parquet.
 
     By default every task writes its own file, so the write is as parallel as
     the plan feeding it. `files` repartitions to that many files first.
 
-    With `partition_by`, rows are first shuffled by the partition columns plus a
-    deterministic salt of `files_per_value` values, so each partition value is
-    written by `files_per_value` tasks: no task writes a file for every value,
-    and a large value is still spread over several files.
+    With `partition_by`, rows are first rebalanced by the partition columns: small
+    values share a task, and a value that exceeds the session's advisory partition
+    size is split over several tasks and files. `files_per_value` fixes the number of
+    tasks for each value instead, by a salt.
 
     With `replace_partitions`, only the partitions `df` holds rows for are
     replaced (dynamic partition overwrite); the others stay as they are.
 
-    Spark's overwrite replaces the folder only when the write job commits, and a
-    rerun rewrites it from scratch, so a stopped write leaves no partial table
-    behind once the job is run again.
+    An overwrite first empties the folder, so a stopped one can leave it empty until the
+    job is run again.
     """
     ensure_not_input(path, inputs)
     if partition_by:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_value))
-        df = df.repartition(*[F.col(c) for c in partition_by], salt)
+        columns = [F.col(c) for c in partition_by]
+        if files_per_value:
+            salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_value))
+            df = df.repartition(*columns, salt)
+        else:
+            df = df.hint("rebalance", *columns)
     elif files:
         df = df.repartition(files)
     writer = df.write.mode("overwrite")
@@ -85,7 +88,7 @@ def write_tables(targets: Sequence[tuple[DataFrame, str]], parallel: int = 4,
             write_table(df, path, files=files, inputs=inputs)
         return
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        futures = [pool.submit(write_table, df, path, files, None, 1, inputs)
+        futures = [pool.submit(write_table, df, path, files, None, None, inputs)
                    for df, path in targets]
         for f in futures:
             f.result()
