@@ -17,7 +17,7 @@ the number of texts, whatever the size of a group.
 
 A text of one to four words has itself as its only shingle. A text without words
 (null, empty, only marks) is in a class of its own. Repeated ids keep all their
-rows.
+rows. A row without an id joins the class of a text with the same words, if any.
 """
 
 from __future__ import annotations
@@ -172,7 +172,7 @@ def near_copy_classes(docs: DataFrame, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(keys)), pa.array(np.tile(batch.column("node").to_numpy(), len(keys)))], ["band", "node"])
 
-    nodes = signed.filter("node is not null").groupBy("node").agg(F.min_by("drawn", "doc_id").alias("drawn"), F.min("doc_id").alias("doc_id"))
+    nodes = signed.filter("node is not null").groupBy("node").agg(F.max("drawn").alias("drawn"), F.min("doc_id").alias("doc_id"))
     nodes = stored(nodes, "nodes")
     bands = stored(nodes.select("node", "drawn").mapInArrow(cut_bands, "band long, node long"), "bands")
     sizes = stored(bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "sizes")

@@ -50,8 +50,10 @@ def test_classes_are_those_of_all_pairs(spark, scratch):
 
 
 def test_odd_rows_and_an_empty_table(spark, scratch):
-    rows = near_copy_classes(frame(spark, odd_rows()), f"{scratch}/a").collect()
-    assert len(rows) == 11 and all(r.class_id == r.doc_id for r in rows)
+    nameless = [(None, "a text without an id", None, 0, ""), (None, "one", None, 0, "")]
+    rows = near_copy_classes(frame(spark, odd_rows() + nameless), f"{scratch}/a").collect()
+    assert len(rows) == 13 and all(r.class_id == r.doc_id for r in rows if r.doc_id is not None)
+    assert {r.class_id for r in rows if r.doc_id is None} == {None, 904}
     assert near_copy_classes(spark.createDataFrame([], SCHEMA), f"{scratch}/b").count() == 0
 
 
