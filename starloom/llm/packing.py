@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .pieces import tokenizer_memo
-from .words import slices
+from .words import BLOCK, slices
 
 # Each superstep takes lengths down to this share of the step before's.
 BAND = 0.25
@@ -46,7 +46,7 @@ def cut_to_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = tokenizer_memo(tokenizer, spaced=False)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 3 * BLOCK):
                 counts, ids = memo(part.column("text"))
                 ends = np.cumsum(counts + 1)
                 ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")

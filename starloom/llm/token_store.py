@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .pieces import tokenizer_memo
-from .words import slices
+from .words import BLOCK, slices
 
 SCALE = 16                # bits of the frequencies' sum
 LANES = 1024              # interleaved coders of a block
@@ -150,7 +150,7 @@ def _segments(tokenizer: str, end_id: int):
             ("doc_ids", pa.list_(pa.int64())), ("doc_sizes", pa.list_(pa.int64())),
             *[(c, pa.binary()) for c in ("symbols", "frequencies", "states", "places", "words")], ("crc32", pa.int64())])
         for batch in batches:
-            for piece in slices(batch, "text"):
+            for piece in slices(batch, "text", 3 * BLOCK):
                 counts, ids = memo(piece.column("text"))
                 ends = np.cumsum(counts)
                 parts.append(np.insert(ids, ends, end_id).astype(np.uint32))

@@ -15,8 +15,9 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Bytes hashed at once, and the size of the slices that jobs work on.
-BLOCK = 4_000_000
+# Bytes hashed at once, and the size of the slices that jobs work on. A task needs some
+# fifty times as much memory.
+BLOCK = 1_000_000
 
 _RNG = np.random.Generator(np.random.PCG64(20_011))
 _LETTERS = _RNG.integers(1, 2**63, 256, np.uint64)
