@@ -15,6 +15,13 @@ edited copies that is the text they came from. Short bands find groups, long
 bands the finer groups within large ones. The number of comparisons so grows with
 the number of texts, whatever the size of a group.
 
+Texts with a common template can be in one band without being linked to its central
+texts, though two of them are near copies. So where a band still has several groups,
+its texts are searched once more, exactly: if shingles are put in order from the rarest
+to the most frequent, the first one that two near copies share comes so early in both
+that what follows can make up the common weight. Only pairs of different groups with
+such a shingle are compared.
+
 A text of one to four words has itself as its only shingle. A text without words
 (null, empty, only marks) is in a class of its own. Repeated ids keep all their
 rows. A row without an id joins the class of a text with the same words, if any.
@@ -22,7 +29,7 @@ rows. A row without an id joins the class of a text with the same words, if any.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -131,6 +138,47 @@ def signatures(owner: np.ndarray, hashes: np.ndarray, log_weights: np.ndarray, t
     return out
 
 
+def _pairs_by_rare_shingles(texts: DataFrame, weigh: Callable[[pa.Array], tuple[np.ndarray, ...]], path: str) -> DataFrame:
+    """Pairs (a, b) of `texts` (node, text, component) with different components, among them
+    all that are SIMILAR."""
+    spark = texts.sparkSession
+    counts = spark.sparkContext.broadcast(document_counts(texts, f"{path}/apart_counts")[0].astype(np.int32))
+    least = SIMILAR - 1e-5  # leaves room for rounding
+    both = least / (1 + least)  # of the weight of two texts together, what SIMILAR ones have in common
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                owner, hashes, weights, _ = weigh(part.column("text"))
+                order = np.lexsort((hashes, counts.value[(hashes >> np.uint64(44)).astype(np.int64)], owner))
+                owner, hashes, weights = owner[order], hashes[order], np.exp(weights[order].astype(float))
+                total = np.bincount(owner, weights, part.num_rows)
+                rest = np.cumsum(total)[owner] - np.cumsum(weights) + weights  # of this shingle and those after it
+                early = np.flatnonzero(rest >= least * total[owner])
+                own = part.select(["node", "component"]).take(pa.array(owner[early]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[early].view(np.int64)), *own.columns, pa.array(rest[early]), pa.array(total[owner[early]])],
+                    ["shingle", "node", "component", "rest", "total"])
+
+    early = texts.select("node", "component", "text").mapInArrow(rarest, "shingle long, node long, component long, rest double, total double")
+    early.write.parquet(f"{path}/early")
+    early = spark.read.parquet(f"{path}/early")
+    largest = (early.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("groups")).filter("groups > 1"))
+    early.join(largest, "shingle").withColumn("inside", F.col("component") == F.col("largest.component")).drop("largest", "groups").write.parquet(f"{path}/met")
+    met = spark.read.parquet(f"{path}/met")
+    # Members of a shingle's largest group meet only texts outside it. The lighter text of a
+    # pair has the larger share in common, so fewer of its shingles count.
+    sides = F.when(F.col("inside"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    light = (met.filter(F.col("rest") >= 2 * both * F.col("total"))
+             .select("shingle", F.explode(sides).alias("inside"), F.col("node").alias("a"), F.col("component").alias("group"),
+                     F.col("rest").alias("light_rest"), F.col("total").alias("light_total")))
+    return (light.join(met, ["shingle", "inside"])
+            .filter((F.col("group") != F.col("component")) & (F.col("light_total") <= F.col("total"))
+                    & (F.least("rest", "light_rest") >= both * (F.col("total") + F.col("light_total"))))
+            .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
+
+
 def near_copy_classes(docs: DataFrame, path: str) -> DataFrame:
     """doc_id and `class_id` (the least doc_id of its class) for each row of `docs` (doc_id,
     text). `path` is a new shared folder for the tables between steps."""
@@ -213,9 +261,20 @@ def near_copy_classes(docs: DataFrame, path: str) -> DataFrame:
                 yield part.select(["a", "b"]).filter(alike)
 
     side = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
-    links = stored(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-                   .mapInArrow(compare, "a long, b long"), "links")
-    linked = components(links, f"{path}/groups")
+    alike = lambda pairs: (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+                           .mapInArrow(compare, "a long, b long"))
+    linked = components(stored(alike(pairs), "links"), f"{path}/groups")
+
+    # Two texts alone in a band have been compared, and so has a band that is one group.
+    grouped = (shared.filter("n > 2").join(linked, "node", "left")
+               .select("band", "node", F.coalesce("component", "node").alias("component")))
+    several = grouped.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a != b")
+    apart = stored(grouped.join(several.select("band"), "band", "left_semi").select("node", "component").distinct(), "apart")
+    apart = stored(texts.join(apart, "node"), "apart_texts")
+    more = stored(alike(stored(_pairs_by_rare_shingles(apart, weigh, path), "more_pairs")), "more_links")
+    if not more.isEmpty():
+        stars = linked.filter("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+        linked = components(stars.union(more), f"{path}/all_groups")
     least = stored(nodes.join(linked, "node").groupBy("component").agg(F.min("doc_id").alias("class_id")), "classes")
     linked = linked.join(least, "component").select("node", F.col("class_id"))
     classes = stored(nodes.select("node", F.col("doc_id").alias("own")).join(linked, "node", "left")

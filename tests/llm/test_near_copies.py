@@ -49,6 +49,23 @@ def test_classes_are_those_of_all_pairs(spark, scratch):
             assert any(found[a] == found[i] and found[b] == found[i] for a, b in close)
 
 
+def test_near_copies_within_a_template_family(spark, scratch):
+    rng = random.Random(4)
+    template, texts = words(rng, 200), []
+    for _ in range(500):  # each has 27 words of its own, and every other one a near copy
+        own = words(rng, 27)
+        texts.append(template[:90] + own + template[117:])
+        if len(texts) % 3 == 1:
+            texts.append(edited(rng, texts[-1], 3))
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    pairs = {(i, j): len(sets[i] & sets[j]) / len(sets[i] | sets[j]) for i, j in combinations(range(len(texts)), 2)}
+    pairs = {p: alike for p, alike in pairs.items() if alike > 0.78}
+    assert len(pairs) > 200 and min(pairs.values()) > 0.82
+    rows = [(i, " ".join(t), None, 0, "") for i, t in enumerate(texts)]
+    found = {r.doc_id: r.class_id for r in near_copy_classes(frame(spark, rows), scratch).collect()}
+    assert found == {**{i: i for i in range(len(texts))}, **{j: i for i, j in pairs}}
+
+
 def test_odd_rows_and_an_empty_table(spark, scratch):
     nameless = [(None, "a text without an id", None, 0, ""), (None, "one", None, 0, "")]
     rows = near_copy_classes(frame(spark, odd_rows() + nameless), f"{scratch}/a").collect()
