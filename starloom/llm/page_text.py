@@ -25,9 +25,12 @@ from pyspark.sql import functions as F
 from .page_samples import MAIN, sample_pages
 from .words import slices
 
-# A comment, an element whose content is no text, a tag, or a declaration.
+# A comment, an element whose content is no text, a tag, or a declaration. A head may lack its
+# end tag and goes on as long as what follows can stand in it; an svg may close itself.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|head)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg\b[^>]*(?:(?<=/)>|>(?:.*?</svg\s*>)?)"
+    r"|<head\b[^>]*>(?:\s+|<!--.*?-->|<(title|script|style|template|noscript)\b[^>]*>.*?</\2\s*>|<(?:meta|link|base)\b[^>]*>)*+(?:</head\s*>)?"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>|<[!?][^>]*>", re.S | re.I)
 _WORDS = re.compile(r"[a-z]+")
 _ATTRIBUTES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -65,7 +68,7 @@ class Page:
             if m.start() > at:
                 self.runs.append((open_elements[-1], block, source[at:m.start()]))
             at = m.end()
-            tag = m[3]
+            tag = m[4]
             if not tag:
                 continue
             tag = tag.lower()
@@ -73,7 +76,7 @@ class Page:
                 block += 1
             if tag == "br":
                 self.runs.append((open_elements[-1], block, " "))
-            elif m[2]:
+            elif m[3]:
                 for depth in range(len(open_elements) - 1, 0, -1):
                     if self.tags[open_elements[depth]] == tag:
                         del open_elements[depth:]
@@ -90,7 +93,7 @@ class Page:
                             break
                 self.tags.append(tag)
                 self.parents.append(open_elements[-1])
-                names = " ".join(_ATTRIBUTES.findall(m[4])) if m[4] else ""
+                names = " ".join(_ATTRIBUTES.findall(m[5])) if m[5] else ""
                 self.words.append(frozenset(_WORDS.findall(names.lower())))
                 open_elements.append(len(self.tags) - 1)
         if at < len(source):

@@ -87,3 +87,10 @@ def test_page_text_rules():
     model = page_text.train()
     assert page.text(page_text.choose(page.parents, model.scores(page.features()))) == "A & B one two three, four five"
     assert pa.array([page.text(inside)]).null_count == 0
+
+
+def test_page_goes_on_after_an_open_head_and_a_closed_svg():
+    head = "<html><head><title>t</title><meta charset=utf-8><script>'<p>no</p>'</script>\n"
+    for start in (head + "<body>", head, head + "</head><body>"):
+        page = page_text.Page(start + '<article>one <svg class="icon"/>two <svg><text>no</text></svg>three</article>')
+        assert page.text(np.ones(len(page.tags), bool)) == "one two three"
