@@ -39,6 +39,7 @@ SLACK = 2                # words that may lie between two parts
 GAP_COST = 0.2           # of each word between two matches, in either document
 LONGEST_GAP = 40         # words between two matches of one passage
 DROP = 8                 # an extension ends when it has lost so much from its best score
+SHIFT = 4                # words put in or left out that an extension can follow
 
 _PLACE = 24              # bits of a position while the least hash of neighbours is found
 
@@ -117,24 +118,42 @@ def best_chains(a: np.ndarray, b: np.ndarray) -> Iterator[np.ndarray]:
         yield from np.split(chain, np.flatnonzero(wide) + 1)
 
 
-def _extent(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
-    """How far two runs of words agree from their start, and how many words do."""
+def _extent(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
+    """How far two runs of words agree from their start, in each of them, and how many words
+    do. Up to SHIFT more words may have been put in than left out, or the other way round."""
     n = min(len(a), len(b))
-    same = a[:n] == b[:n]
-    score = np.cumsum(np.where(same, 1, -2))
-    lost = np.flatnonzero(np.maximum.accumulate(np.maximum(score, 0)) - score > DROP)
-    score = score[:lost[0] if len(lost) else n]
-    if not len(score) or score.max() <= 0:
-        return 0, 0
-    end = int(np.argmax(score)) + 1
-    return end, int(same[:end].sum())
+    other = np.flatnonzero(a[:n] != b[:n])
+    lead = int(other[0]) if len(other) else n
+    x, y = a[lead:].tolist(), b[lead:].tolist()
+    none = (-np.inf, 0)
+    # Score and words that agree, for i words of x and i + k - SHIFT words of y.
+    row = [(-2 * (k - SHIFT), 0) if SHIFT <= k <= SHIFT + len(y) else none for k in range(2 * SHIFT + 1)]
+    best, end = (0, 0), (0, 0)
+    for i, word in enumerate(x, 1):
+        new: list[tuple[float, int]] = []
+        for k, (score, agree) in enumerate(row):
+            j, cell = i + k - SHIFT, none
+            if 0 <= j <= len(y):
+                if j:
+                    cell = (score + 1, agree + 1) if word == y[j - 1] else (score - 2, agree)
+                if k and new[-1][0] - 2 > cell[0]:
+                    cell = (new[-1][0] - 2, new[-1][1])
+                if k < 2 * SHIFT and row[k + 1][0] - 2 > cell[0]:
+                    cell = (row[k + 1][0] - 2, row[k + 1][1])
+                if cell[0] > best[0]:
+                    best, end = cell, (i, j)
+            new.append(cell)
+        row = new
+        if max(row)[0] < best[0] - DROP:
+            break
+    return lead + end[0], lead + end[1], lead + best[1]
 
 
 def align(a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray) -> tuple[int, int, int, int, int]:
     """Start and end in both runs of words of the passage around a chain of matches,
     and how many of its words agree."""
-    before, agree = _extent(a[:at_a[0]][::-1], b[:at_b[0]][::-1])
-    after, more = _extent(a[at_a[-1]:], b[at_b[-1]:])
+    before, first_before, agree = _extent(a[:at_a[0]][::-1], b[:at_b[0]][::-1])
+    after, first_after, more = _extent(a[at_a[-1]:], b[at_b[-1]:])
     agree += more
     for i in range(len(at_a) - 1):
         x, y = a[at_a[i]:at_a[i + 1]], b[at_b[i]:at_b[i + 1]]
@@ -143,7 +162,7 @@ def align(a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray) -> t
         left = np.concatenate([[0], np.cumsum(x[:n] == y[:n])])
         right = np.concatenate([[0], np.cumsum(x[::-1][:n] == y[::-1][:n])])[::-1]
         agree += int((left + right).max() if len(x) != len(y) else left[-1])
-    return int(at_a[0]) - before, int(at_a[-1]) + after, int(at_b[0]) - before, int(at_b[-1]) + after, agree
+    return int(at_a[0]) - before, int(at_a[-1]) + after, int(at_b[0]) - first_before, int(at_b[-1]) + first_after, agree
 
 
 CHAIN = "doc_id long, copy long, first_id long, first_copy long, low int, high int, first_low int, first_high int, at array<int>, first_at array<int>"

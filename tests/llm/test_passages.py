@@ -57,3 +57,10 @@ def test_alignment_counts_words_that_agree():
     b = np.concatenate([a[:30], a[32:]])  # two words left out
     start, end, first, last, agree = align(a, b, np.array([10, 40]), np.array([10, 38]))
     assert (start, end, first, last, agree) == (0, 60, 0, 58, 58)
+
+
+def test_alignment_goes_on_past_words_put_in_or_left_out_near_the_ends():
+    a = np.arange(60, dtype=np.uint64)
+    b = np.concatenate([a[:12], [np.uint64(99)], a[12:46], a[48:]])  # one word more, then two less
+    assert align(a, b, np.array([20, 30]), np.array([21, 31])) == (0, 60, 0, 59, 58)
+    assert align(b, a, np.array([21, 31]), np.array([20, 30])) == (0, 59, 0, 60, 58)
