@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from ..sources.parquet import read_table
-from . import benchmark_leaks, language, near_copies, packing, page_text, passages, quality_model, text_rules, token_counts, token_store
+from . import benchmark_leaks, language, near_copies, packing, page_text, passages, quality_model, shingle_join, text_rules, token_counts, token_store
 
 
 def vocabulary(name: str) -> str:
@@ -82,6 +82,11 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     return near_copies.near_copy_classes(read_table(spark, folder, "documents"), new_work_dir(spark, "near-copies"))
 
 
+def shingle_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document, by links between texts with 80% of their shingles in common."""
+    return shingle_join.shingle_links(read_table(spark, folder, "documents"), new_work_dir(spark, "shingle-links"))
+
+
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has too, also with changed words."""
     return passages.shared_passages(read_table(spark, folder, "documents"), new_work_dir(spark, "passages"))

@@ -1,13 +1,15 @@
 """Words of many texts at once, as positions and 64-bit hashes.
 
 Works on the bytes of an Arrow string array, so a task cuts and hashes millions
-of words without a Python object for each. Two different words share a hash
-with a chance of about 2**-64; jobs for which that matters compare the texts.
+of words without a Python object for each. Words of up to LONG bytes are hashed by
+a polynomial. Longer ones get a BLAKE2 digest each, because repetitive long words can
+share a polynomial's value whatever its base.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +20,7 @@ import pyarrow.compute as pc
 # Bytes hashed at once, and the size of the slices that jobs work on. A task needs some
 # fifty times as much memory.
 BLOCK = 1_000_000
+LONG = 64
 
 _RNG = np.random.Generator(np.random.PCG64(20_011))
 _LETTERS = _RNG.integers(1, 2**63, 256, np.uint64)
@@ -97,19 +100,15 @@ def span_hashes(texts: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     while i < len(start):
         low = int(start[i])
         j = max(i + 1, int(np.searchsorted(end, low + BLOCK, "right")))
-        block = texts[low:int(end[j - 1])]
-        if len(block) > BLOCK:  # a single span longer than a block
-            h = 0
-            for k in range(0, len(block), BLOCK):
-                part = _LETTERS[block[k:k + BLOCK]]
-                h = h * 31 + int((part * _UP[:len(part)]).sum(dtype=np.uint64)) & 2**64 - 1
-            out[i] = h
-        else:
+        if j > i + 1 or end[i] - low <= LONG:
+            block = texts[low:int(end[j - 1])]
             sums = np.zeros(len(block) + 1, np.uint64)
             np.cumsum(_LETTERS[block] * _UP[:len(block)], dtype=np.uint64, out=sums[1:])
             s, e = start[i:j] - low, end[i:j] - low
             out[i:j] = (sums[e] - sums[s]) * _DOWN[s]
         i = j
+    for k in np.flatnonzero(end - start > LONG).tolist():
+        out[k] = int.from_bytes(blake2b(texts[start[k]:end[k]], digest_size=8).digest(), "little")
     return mixed(out)
 
 

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from starloom.llm import token_store
 from starloom.llm.pieces import tokenizer_memo
+from starloom.llm.words import cut_words, span_hashes
 
 # Texts whose white space, letters or marks could be cut wrongly.
 ODD_TEXTS = [
@@ -65,3 +66,14 @@ def test_store_of_no_documents(spark, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_store.write_tokens(spark.createDataFrame([], "doc_id long, text string"), scratch, path)
     assert token_store.token_digests(spark, scratch).count() == 0
+
+
+def test_repetitive_long_words_have_hashes_of_their_own():
+    # Two words made up for the test on which any polynomial modulo a power of two agrees.
+    a = "a"
+    while len(a) < 4096:
+        a += a.translate(str.maketrans("ab", "ba"))
+    words = [a, a.translate(str.maketrans("ab", "ba")), "ab", "ba"]
+    w = cut_words(pa.array([" ".join(words), *words]))
+    hashes = span_hashes(w.texts, w.start, w.end)
+    assert len(set(hashes.tolist())) == 4 and hashes[:4].tolist() == hashes[4:].tolist()
