@@ -13,9 +13,11 @@ parts which it is sure to share with a linked set, since a less crowded one then
 each link. What is left are sets that consist of common wording for the most part.
 
 Texts with one signature are first compared with the one among them that shares most
-signatures with others, and links make groups. Only texts of different groups that have a
-signature in common are then compared with each other, so every link between groups is
-found, and a group of copies costs no more than its size.
+signatures with others, and links make groups. Then only texts of different groups that
+have a signature in common are pairs, so every link between groups is found, and a group of
+copies costs no more than its size. The join of these pairs checks a sketch of both texts:
+one bit for each of SKETCH classes of shingles, for an odd number of them. Each bit that
+differs stands for a differing shingle, so a pair with too many of those can't link.
 
 Letters A-Z are lower-cased, and words end at ASCII white space only. A text of one to four
 words has itself as its only shingle. Texts without words link with nothing. Rows of one id
@@ -37,6 +39,7 @@ from .words import cut_words, mixed, slices, span_hashes, window_hashes
 SHINGLE = 5
 SHARE = 80
 CROWD = 32               # more texts than this make a signature crowded
+SKETCH = 1024            # bits; a multiple of 64
 _SPARE = 1.3             # parts for each shingle in which linked sets can differ
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -102,6 +105,14 @@ def signatures(owner: np.ndarray, shingles: np.ndarray, texts: int) -> Iterator[
             todo &= sure <= 0
 
 
+def sketches(owner: np.ndarray, shingles: np.ndarray, texts: int) -> np.ndarray:
+    """For each text, by 64 bits, in which classes it has an odd number of shingles."""
+    out = np.zeros((texts, SKETCH // 64), np.uint64)
+    bit = shingles % np.uint64(SKETCH)
+    np.bitwise_xor.at(out, (owner, (bit >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
+    return out
+
+
 def linked(texts_a: pa.Array, texts_b: pa.Array) -> np.ndarray:
     """Whether the texts of each row link."""
     (a, x), (b, y) = shingle_sets(texts_a), shingle_sets(texts_b)
@@ -189,8 +200,25 @@ def shingle_links(docs: DataFrame, path: str) -> DataFrame:
     members = members.select("list", F.col("a").alias("id")).join(sent_if_few(groups.withColumnRenamed("node", "id")), "id", "left").select("list", "id", group)
     mixed_lists = members.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("list")
     apart = stored(members.join(mixed_lists, "list", "left_semi"), "apart")
-    other = apart.select("list", F.col("id").alias("b"), F.col("component").alias("other"))
-    more = alike(apart.withColumnRenamed("id", "a").join(other, "list").filter("component < other").select("a", "b"), "apart")
+    bits = [f"bits{i}" for i in range(SKETCH // 64)]
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                sets = shingle_sets(part.column("text"))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(np.bincount(sets[0], minlength=part.num_rows)),
+                     *(pa.array(np.ascontiguousarray(b).view(np.int64)) for b in sketches(*sets, part.num_rows).T)], ["id", "size", *bits])
+
+    # Whatever shares a signature was compared with a central text, so its text is stored.
+    drawn = (spark.read.parquet(f"{path}/central_texts").join(sent_if_few(apart.select(F.col("id").alias("doc_id")).distinct()), "doc_id", "left_semi")
+             .mapInArrow(sketch, f"id long, size long, {', '.join(f'{b} long' for b in bits)}"))
+    apart = stored(apart.join(drawn, "id"), "drawn")
+    other = apart.select("list", *[F.col(c).alias(f"other_{c}") for c in apart.columns if c != "list"])
+    odd = sum((F.bit_count(F.col(b).bitwiseXOR(F.col(f"other_{b}"))) for b in bits), F.lit(0))
+    near = (100 + SHARE) * odd <= (100 - SHARE) * (F.col("size") + F.col("other_size"))
+    pairs = apart.alias("one").join(other, (F.col("one.list") == other["list"]) & (F.col("component") < F.col("other_component")) & near)
+    more = alike(pairs.select(F.col("id").alias("a"), F.col("other_id").alias("b")), "apart")
     if not more.isEmpty():
         stars = groups.filter("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
         groups = components(stars.union(more), f"{path}/all_groups")
