@@ -7,9 +7,9 @@ once; each hit is verified by the bit-parallel edit distance between the item
 and the text around it.
 
 Texts are compared as lower-case words joined by single spaces, so marks, case
-and white space don't hide an item. Items under MIN_LENGTH characters are too
-common as wording and never match; neither do null ones. Null and empty texts
-hold no item. Repeated ids keep all their rows.
+and white space don't hide an item. Items under MIN_LENGTH characters must stand
+in a text as they are, between word bounds. Items without words and null ones are in
+no text, and null and empty texts hold no item. Repeated ids keep all their rows.
 """
 
 from __future__ import annotations
@@ -44,10 +44,11 @@ class Item(NamedTuple):
 
 
 def make_item(item_id: int, text: str) -> Item:
+    """An item of plain words; a short one has a space at both ends."""
     letters: dict[str, int] = {}
     for i, letter in enumerate(text):
         letters[letter] = letters.get(letter, 0) | 1 << i
-    return Item(item_id, text, len(text) // EDIT_SHARE, letters)
+    return Item(item_id, text, 0 if text[0] == " " else len(text) // EDIT_SHARE, letters)
 
 
 def pieces(item: Item) -> Iterator[tuple[int, str]]:
@@ -89,7 +90,8 @@ class Finder:
     def __init__(self, rows: list[tuple[int, str]]) -> None:
         import ahocorasick
 
-        self.items = [make_item(item_id, text) for item_id, text in rows]
+        # A short item has the spaces around it as its word bounds.
+        self.items = [make_item(item_id, text if len(text) >= MIN_LENGTH else f" {text} ") for item_id, text in rows]
         places: dict[str, list[tuple[int, int]]] = {}
         for number, item in enumerate(self.items):
             for at, piece in pieces(item):
@@ -120,10 +122,10 @@ class Finder:
                     yield item.item_id, distance, low + stop
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 1) -> DataFrame:
     """A row for each document of `docs` (doc_id, text) and item of `benchmark` (item_id,
     text) that it holds: the edit `distance` and the `place` in the plain text where the
-    first such passage ends."""
+    first such passage ends. Items with fewer than `least` plain characters are left out."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).filter("text is not null")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -132,7 +134,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
         texts = plain_words(pa.array([r["text"] for r in rows], pa.string())).to_pylist()
-        texts = sorted({(r["item_id"], t.strip()) for r, t in zip(rows, texts) if len(t.strip()) >= MIN_LENGTH}, key=str)
+        texts = sorted({(r["item_id"], t.strip()) for r, t in zip(rows, texts) if len(t.strip()) >= least}, key=str)
         found = _search(docs, texts)
         out = found if out is None else out.unionByName(found)
     return out

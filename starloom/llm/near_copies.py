@@ -230,10 +230,10 @@ def near_copy_classes(docs: DataFrame, path: str) -> DataFrame:
     share = F.pmod(F.xxhash64("band", "node"), F.lit(CENTRES))
     centres = (shared.join(central, "node").groupBy("band")
                .agg(F.array(*[F.max(F.when(share == i, rank)) for i in range(CENTRES)]).alias("centres")))
-    centres = stored(centres.select("band", F.explode("centres").alias("centre")).filter("centre is not null").select("band", "centre.node"), "centres")
+    centres = stored(centres.select("band", F.explode("centres").alias("centre")).filter("centre is not null").select("band", "centre.*"), "centres")
     pairs = (shared.select("band", F.col("node").alias("a")).join(centres.withColumnRenamed("node", "b"), "band").filter("a != b")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    pairs = stored(pairs, "pairs")
+             .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max(F.struct("others", "b")).alias("hub")))
+    pairs = stored(pairs.select("a", "b", F.col("hub.others").alias("others"), F.col("hub.b").alias("hub")), "pairs")
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -258,12 +258,18 @@ def near_copy_classes(docs: DataFrame, path: str) -> DataFrame:
                 _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
                 common = np.bincount(owner[i], np.minimum(x[i], y[j]), part.num_rows)
                 alike = pa.array(common >= SIMILAR * (totals - common))
-                yield part.select(["a", "b"]).filter(alike)
+                yield part.select([c for c in part.schema.names if not c.startswith("text_")]).filter(alike)
 
     side = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
-    alike = lambda pairs: (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-                           .mapInArrow(compare, "a long, b long"))
-    linked = components(stored(alike(pairs), "links"), f"{path}/groups")
+    alike = lambda pairs, more="": (pairs.join(side("a"), "a").join(side("b"), "b").select(*pairs.columns, "text_a", "text_b")
+                                    .mapInArrow(compare, f"a long, b long{more}"))
+    links = stored(alike(pairs, ", others long, hub long"), "links")
+    # In a large group each text links to many central ones. It is tied to the most central of
+    # them, and so are the others; that connects the same texts with about a link for each.
+    hubs = (links.groupBy(F.when(F.col("a") == F.col("hub"), F.col("b")).otherwise(F.col("a")).alias("node"))
+            .agg(F.max(F.struct("others", "hub")).alias("top"), F.collect_set("hub").alias("hubs")))
+    ties = (hubs.select(F.explode(F.array_append("hubs", F.col("node"))).alias("a"), F.col("top.hub").alias("b")).filter("a != b").distinct())
+    linked = components(stored(ties, "ties"), f"{path}/groups")
 
     # Two texts alone in a band have been compared, and so has a band that is one group.
     grouped = (shared.filter("n > 2").join(linked, "node", "left")

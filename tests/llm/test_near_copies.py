@@ -43,6 +43,7 @@ def test_classes_are_those_of_all_pairs(spark, scratch):
     rows = [(i, " ".join(t).capitalize() + ".", None, 0, "") for i, t in enumerate(texts)]
     found = {r.doc_id: r.class_id for r in near_copy_classes(frame(spark, rows), scratch).collect()}
     assert len(found) == len(texts)
+    assert spark.read.parquet(f"{scratch}/ties").count() < 2 * len(texts)
     for i in range(len(texts)):
         assert found[i] == found[root(i)]
         if found[i] != root(i):

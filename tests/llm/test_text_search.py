@@ -58,13 +58,23 @@ def test_leaks_within_the_edit_budget(spark):
             if i % 8:
                 wanted.add((i, i % 20))
         rows.append((i, " ".join(text), None, 0, ""))
-    benchmark = spark.createDataFrame([*items.items(), (50, None), (51, ""), (52, "the"), (0, items[0])], "item_id long, text string")
+    benchmark = spark.createDataFrame([*items.items(), (50, None), (51, ""), (52, "!?"), (0, items[0])], "item_id long, text string")
     found = benchmark_leaks.find_leaks(frame(spark, rows + odd_rows()), benchmark)
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == sorted(wanted)
     assert benchmark_leaks.find_leaks(frame(spark, rows), benchmark.limit(0)).count() == 0
     assert benchmark_leaks.find_leaks(spark.createDataFrame([], SCHEMA), benchmark).count() == 0
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = [(1, "Zebra"), (2, "zebra crossing"), (3, "What is a zebra?"), (4, "is it a zebra"), (5, "a b c d e"), (6, "a crossing of thirty letters")]
+    texts = ["what is a ZEBRA crossing", "zebras", "a  b c, d e", "zebra", "Is it a zebra?", "a b c d", "a crossing of thirty letter", ""]
+    wanted = [(0, 1), (0, 2), (0, 3), (2, 5), (3, 1), (4, 1), (4, 4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()) == wanted
+    assert benchmark_leaks.find_leaks(docs, benchmark, benchmark_leaks.MIN_LENGTH).count() == 0
+
+
 def test_page_texts_of_unseen_layouts(spark):
     pages = list(sample_pages(120, seed=77))
     wanted = {}
