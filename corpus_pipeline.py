@@ -53,9 +53,10 @@ def without_shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that hold a benchmark item."""
+    """Leave out documents that hold a benchmark item. Items of a few words are everyday
+    language, which says nothing about where a document is from, so they don't count."""
     path = new_work_dir(spark, "leaks")
-    benchmark_leaks.find_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct().write.parquet(path)
+    benchmark_leaks.find_leaks(docs, read_table(spark, folder, "benchmark"), benchmark_leaks.MIN_LENGTH).select("doc_id").distinct().write.parquet(path)
     return docs.join(sent_if_few(spark.read.parquet(path)), "doc_id", "left_anti").select(*docs.columns)
 
 
