@@ -15,9 +15,12 @@ each link. What is left are sets that consist of common wording for the most par
 Texts with one signature are first compared with the one among them that shares most
 signatures with others, and links make groups. Then only texts of different groups that
 have a signature in common are pairs, so every link between groups is found, and a group of
-copies costs no more than its size. The join of these pairs checks a sketch of both texts:
-one bit for each of SKETCH classes of shingles, for an odd number of them. Each bit that
-differs stands for a differing shingle, so a pair with too many of those can't link.
+copies costs no more than its size.
+
+Before two texts are read, their numbers of shingles in each of CLASSES classes are
+compared: first whether they are odd, within the join that makes the pairs, then the
+numbers themselves. Each step between them stands for a differing shingle, so a pair with
+too many of those can't link.
 
 Letters A-Z are lower-cased, and words end at ASCII white space only. A text of one to four
 words has itself as its only shingle. Texts without words link with nothing. Rows of one id
@@ -39,7 +42,7 @@ from .words import cut_words, mixed, slices, span_hashes, window_hashes
 SHINGLE = 5
 SHARE = 80
 CROWD = 32               # more texts than this make a signature crowded
-SKETCH = 1024            # bits; a multiple of 64
+CLASSES = 1024           # a multiple of 64
 _SPARE = 1.3             # parts for each shingle in which linked sets can differ
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -105,12 +108,23 @@ def signatures(owner: np.ndarray, shingles: np.ndarray, texts: int) -> Iterator[
             todo &= sure <= 0
 
 
-def sketches(owner: np.ndarray, shingles: np.ndarray, texts: int) -> np.ndarray:
-    """For each text, by 64 bits, in which classes it has an odd number of shingles."""
-    out = np.zeros((texts, SKETCH // 64), np.uint64)
-    bit = shingles % np.uint64(SKETCH)
-    np.bitwise_xor.at(out, (owner, (bit >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
-    return out
+def sketches(owner: np.ndarray, shingles: np.ndarray, texts: int) -> tuple[np.ndarray, list[bytes]]:
+    """For each text, by 64 bits, in which classes it has an odd number of shingles, and the
+    numbers themselves in a byte each, up to 255."""
+    odd, numbers = np.zeros((texts, CLASSES // 64), np.int64), []
+    cell = owner * CLASSES + (shingles % np.uint64(CLASSES)).astype(np.int64)
+    for low in range(0, texts, 4096):
+        high = min(texts, low + 4096)
+        mine = cell[np.searchsorted(owner, low):np.searchsorted(owner, high)] - low * CLASSES
+        counts = np.bincount(mine, minlength=(high - low) * CLASSES).reshape(-1, CLASSES)
+        odd[low:high] = np.packbits(counts & 1 == 1, axis=1).view(np.int64)
+        numbers += [row.tobytes() for row in np.minimum(counts, 255).astype(np.uint8)]
+    return odd, numbers
+
+
+def _may_link(steps, sizes):
+    """Whether sets of `sizes` shingles in all can link if at least `steps` of them differ."""
+    return (100 + SHARE) * steps <= (100 - SHARE) * sizes
 
 
 def linked(texts_a: pa.Array, texts_b: pa.Array) -> np.ndarray:
@@ -171,23 +185,49 @@ def shingle_links(docs: DataFrame, path: str) -> DataFrame:
     crowds = stored(crowds.join(common, ["id", "kind"], "left_semi").select("signature", "id"), "crowds")
     lists = lists.filter("signature is null").select("ids")
 
+    rank = (lists.select(F.explode("ids").alias("id"), F.size("ids").alias("n")).union(crowds.select("id", F.lit(CROWD)))
+            .groupBy("id").agg(F.sum("n").alias("met")))
+    rank = stored(rank, "rank")
+    odd = [f"odd{i}" for i in range(CLASSES // 64)]
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                sets = shingle_sets(part.column("text"))
+                bits, numbers = sketches(*sets, part.num_rows)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.bincount(sets[0], minlength=part.num_rows)), pa.array(numbers, pa.binary()),
+                                                  *(pa.array(np.ascontiguousarray(b)) for b in bits.T)], ["id", "size", "numbers", *odd])
+
+    met = stored(texts.join(sent_if_few(rank.select(F.col("id").alias("doc_id"))), "doc_id", "left_semi"), "met")
+    drawn = stored(met.mapInArrow(sketch, f"id long, size long, numbers binary, {', '.join(f'{b} long' for b in odd)}"), "drawn")
+
+    def both_sides(pairs: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
+        """Each pair (a, b) with columns of both; `rows` are keyed by their first column."""
+        for side in ("a", "b"):
+            pairs = pairs.join(rows.select(F.col(rows.columns[0]).alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+        return pairs.select("a", "b", *[f"{c}_{side}" for c in columns for side in ("a", "b")])
+
+    differing = lambda one, other: sum((F.bit_count(F.col(one(b)).bitwiseXOR(F.col(other(b)))) for b in odd), F.lit(0))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (np.frombuffer(b"".join(batch.column(f"numbers_{side}").to_pylist()), np.uint8).reshape(-1, CLASSES).astype(np.int16) for side in ("a", "b"))
+                sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+                yield batch.select(["a", "b"]).filter(pa.array(_may_link(np.abs(a - b).sum(axis=1), sizes)))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text_a"):
+                yield part.select(["a", "b"]).filter(pa.array(linked(part.column("text_a"), part.column("text_b"))))
+
     def alike(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs (a, b) that link."""
         pairs = stored(pairs.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), f"{name}_pairs")
+        near = both_sides(pairs, drawn, ["size", *odd]).filter(_may_link(differing(lambda b: f"{b}_a", lambda b: f"{b}_b"), F.col("size_a") + F.col("size_b")))
+        near = stored(both_sides(near.select("a", "b"), drawn, ["size", "numbers"]).mapInArrow(count, "a long, b long"), f"{name}_near")
+        return stored(both_sides(near, met, ["text"]).mapInArrow(compare, "a long, b long"), f"{name}_links")
 
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in slices(batch, "text_a"):
-                    yield part.select(["a", "b"]).filter(pa.array(linked(part.column("text_a"), part.column("text_b"))))
-
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        paired = stored(texts.join(sent_if_few(wanted), "doc_id", "left_semi"), f"{name}_texts")
-        side = lambda c: paired.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
-        return stored(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), f"{name}_links")
-
-    rank = (lists.select(F.explode("ids").alias("id"), F.size("ids").alias("n")).union(crowds.select("id", F.lit(CROWD)))
-            .groupBy("id").agg(F.sum("n").alias("met")))
-    rank = stored(rank, "rank")
     lists = stored(lists.withColumn("list", F.xxhash64("ids")), "numbered")
     ranked = lists.select("list", F.explode("ids").alias("id")).union(crowds).join(sent_if_few(rank), "id")
     centres = ranked.groupBy("list").agg(F.max(F.struct("met", "id")).alias("centre")).select("list", F.col("centre.id").alias("b"))
@@ -200,24 +240,10 @@ def shingle_links(docs: DataFrame, path: str) -> DataFrame:
     members = members.select("list", F.col("a").alias("id")).join(sent_if_few(groups.withColumnRenamed("node", "id")), "id", "left").select("list", "id", group)
     mixed_lists = members.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("list")
     apart = stored(members.join(mixed_lists, "list", "left_semi"), "apart")
-    bits = [f"bits{i}" for i in range(SKETCH // 64)]
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                sets = shingle_sets(part.column("text"))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.bincount(sets[0], minlength=part.num_rows)),
-                     *(pa.array(np.ascontiguousarray(b).view(np.int64)) for b in sketches(*sets, part.num_rows).T)], ["id", "size", *bits])
-
-    # Whatever shares a signature was compared with a central text, so its text is stored.
-    drawn = (spark.read.parquet(f"{path}/central_texts").join(sent_if_few(apart.select(F.col("id").alias("doc_id")).distinct()), "doc_id", "left_semi")
-             .mapInArrow(sketch, f"id long, size long, {', '.join(f'{b} long' for b in bits)}"))
-    apart = stored(apart.join(drawn, "id"), "drawn")
-    other = apart.select("list", *[F.col(c).alias(f"other_{c}") for c in apart.columns if c != "list"])
-    odd = sum((F.bit_count(F.col(b).bitwiseXOR(F.col(f"other_{b}"))) for b in bits), F.lit(0))
-    near = (100 + SHARE) * odd <= (100 - SHARE) * (F.col("size") + F.col("other_size"))
-    pairs = apart.alias("one").join(other, (F.col("one.list") == other["list"]) & (F.col("component") < F.col("other_component")) & near)
+    apart = stored(apart.join(drawn.drop("numbers"), "id"), "apart_drawn")
+    other = apart.select(*[F.col(c).alias(f"other_{c}") for c in apart.columns])
+    near = _may_link(differing(lambda b: b, lambda b: f"other_{b}"), F.col("size") + F.col("other_size"))
+    pairs = apart.join(other, (F.col("list") == F.col("other_list")) & (F.col("component") < F.col("other_component")) & near)
     more = alike(pairs.select(F.col("id").alias("a"), F.col("other_id").alias("b")), "apart")
     if not more.isEmpty():
         stars = groups.filter("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
