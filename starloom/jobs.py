@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.aggregate import distinct_count, unit_totals
+from .operators.baskets import bought_together
 from .operators.enrich import bounded_broadcast, lookup, unique_lookup
 from .operators.quality import key_check as key_check_report
 from .operators.quality import orphan_keys
@@ -328,3 +329,8 @@ def sample_dimensions(spark: SparkSession, folder: str, seed: int = 0) -> DataFr
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten items most often on the same ticket as each item."""
+    return bought_together(read_raw(spark, folder, ["store_sales"])["store_sales"], RETAIL.ticket_col, "ss_item_sk")

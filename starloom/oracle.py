@@ -454,6 +454,17 @@ FROM store_sales LEFT JOIN date_dim ON ss_sold_date_sk = d_date_sk
 LEFT JOIN item ON ss_item_sk = i_item_sk LEFT JOIN store ON ss_store_sk = s_store_sk GROUP BY 1, 2, 3"""
 
 
+_TOGETHER_SQL = """
+WITH baskets AS (SELECT DISTINCT ss_ticket_number AS t, ss_item_sk AS i FROM store_sales
+                 WHERE ss_ticket_number IS NOT NULL AND ss_item_sk IS NOT NULL),
+     held AS (SELECT i, count(*) AS n FROM baskets GROUP BY i),
+     pairs AS (SELECT a.i, b.i AS j, count(*) AS shared FROM baskets a JOIN baskets b ON a.t = b.t AND a.i <> b.i GROUP BY a.i, b.i),
+     ranked AS (SELECT *, row_number() OVER (PARTITION BY i ORDER BY shared DESC, j) AS r FROM pairs)
+SELECT r.i AS ss_item_sk, CAST(r.r AS INTEGER) AS rank, r.j AS partner_item_sk, r.shared AS shared_tickets,
+       r.shared / h.n AS confidence, (r.shared / h.n) / (p.n / (SELECT count(DISTINCT t) FROM baskets)) AS lift
+FROM ranked r JOIN held h ON r.i = h.i JOIN held p ON r.j = p.i WHERE r.r <= 10
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "scan_source": _scan_sql(),
     "fill_defaults": FILLED_FACT_SQL,
@@ -492,6 +503,7 @@ ORACLE_SQL: dict[str, str] = {
     "weekly_store_units": _WEEKLY_SQL,
     "assortment_sales": _ASSORTMENT_SQL,
     "customer_retention": _RETENTION_SQL,
+    "items_bought_together": _TOGETHER_SQL,
     "warehouse_sql": _SALES_BY_YEAR_SQL,
     "customer_activity_span": _CUSTOMER_SPAN_SQL,
     "fact_orphan_keys": _orphans_sql(),

@@ -78,8 +78,12 @@ def build_warehouse(spark: SparkSession, input_dir: str, output_dir: str,
 
 def build_from_raw(spark: SparkSession, raw: RawTables, output_dir: str, mode: str = "raise",
                    spec: RetailSpec = RETAIL, work_dir: str | None = None,
-                   files: int | None = None, parallel: int = 4) -> DataFrame:
-    """Build the warehouse from already-read raw tables (see `build_warehouse`)."""
+                   files: int | None = None, parallel: int = 4, fact_by_day: bool = False) -> DataFrame:
+    """Build the warehouse from already-read raw tables (see `build_warehouse`).
+
+    With `fact_by_day` the fact has one subfolder for each sale day, so that whole days
+    can be replaced later (see `restate.restate_days`).
+    """
     out = output_dir.rstrip("/")
     enforce(key_check(raw.tables, spec.key_checks), mode, "key check")
 
@@ -103,7 +107,8 @@ def build_from_raw(spark: SparkSession, raw: RawTables, output_dir: str, mode: s
                  parallel, files)
     dims = {d.name: spark.read.parquet(f"{out}/{d.output_table}") for d in spec.dimensions}
 
-    write_table(model.fact_with(dims), f"{out}/{spec.fact_output}", files=files)
+    write_table(model.fact_with(dims), f"{out}/{spec.fact_output}", files=files,
+                partition_by=[spec.date_col] if fact_by_day else None)
 
     fact = spark.read.parquet(f"{out}/{spec.fact_output}")
     write_tables([(model.daily(a.entity, source=fact), f"{out}/{a.output_table}")
