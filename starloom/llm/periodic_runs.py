@@ -130,6 +130,7 @@ def agreement(levels: list[Level], a: np.ndarray, b: np.ndarray, step: int) -> n
 def _candidates(codes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places i and periods q where the words i, i + q, i + 2q and i + 3q of one text agree and
     i is a multiple of q, counted over all texts that are long enough."""
+    ends = np.repeat(first[1:], np.diff(first))
     sizes = np.diff(first)
     places, periods = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     low = 1
@@ -142,6 +143,7 @@ def _candidates(codes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nd
             grid = words[::q]
             same = grid[1:] == grid[:-1]
             at = np.flatnonzero(same[:-2] & same[1:-1] & same[2:]) * q if len(same) > 2 else same[:0].nonzero()[0]
+            at = at[where[at] + (EXPONENT - 1) * q < ends[where[at]]]  # the others lie in several texts
             if len(at):
                 places.append(where[at])
                 periods.append(np.full(len(at), q))

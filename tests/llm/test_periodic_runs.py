@@ -6,7 +6,7 @@ import re
 
 import numpy as np
 
-from starloom.llm.periodic_runs import agreement, grammar, periodic_runs, run_digests
+from starloom.llm.periodic_runs import agreement, grammar, periodic_runs, run_digests, runs
 
 
 def plain_runs(words):
@@ -73,15 +73,21 @@ def test_runs_and_collapsed_texts_equal_a_plain_search(spark):
     assert len(rows) == len(digests) == len(texts)
     for i, text in enumerate(texts):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
-        runs = plain_runs(words)
-        assert [tuple(r) for r in rows[i]["runs"]] == runs, text
-        assert rows[i]["collapsed"] == plain_collapse(words, runs)
-        best = max(runs, key=lambda r: (r[1] / r[2], -r[0], -r[2]), default=None)
+        wanted = plain_runs(words)
+        assert [tuple(r) for r in rows[i]["runs"]] == wanted, text
+        assert rows[i]["collapsed"] == plain_collapse(words, wanted)
+        best = max(wanted, key=lambda r: (r[1] / r[2], -r[0], -r[2]), default=None)
         d = digests[i]
-        assert d["n_runs"] == len(runs)
+        assert d["n_runs"] == len(wanted)
         assert (d["start"], d["length"], d["period"]) == (best or (None,) * 3)
         assert d["exponent_milli"] == (best and 1000 * best[1] // best[2])
-        assert d["runs_sha256"] == hashlib.sha256("".join(f"{s},{n},{q}\n" for s, n, q in runs).encode()).hexdigest()
+        assert d["runs_sha256"] == hashlib.sha256("".join(f"{s},{n},{q}\n" for s, n, q in wanted).encode()).hexdigest()
+
+
+def test_a_word_that_many_texts_have_at_like_places():
+    codes = np.tile(np.arange(9), 400)
+    codes[codes > 0] = np.arange(1, len(codes))[:(codes > 0).sum()]
+    assert len(runs(codes, np.arange(0, len(codes) + 1, 9))) == 0
 
 
 def test_no_documents_and_repeated_ids(spark):
