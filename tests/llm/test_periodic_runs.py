@@ -84,10 +84,10 @@ def test_runs_and_collapsed_texts_equal_a_plain_search(spark):
         assert d["runs_sha256"] == hashlib.sha256("".join(f"{s},{n},{q}\n" for s, n, q in wanted).encode()).hexdigest()
 
 
-def test_a_word_that_many_texts_have_at_like_places():
-    codes = np.tile(np.arange(9), 400)
-    codes[codes > 0] = np.arange(1, len(codes))[:(codes > 0).sum()]
-    assert len(runs(codes, np.arange(0, len(codes) + 1, 9))) == 0
+def test_equal_words_at_even_distances_in_two_texts():
+    codes = np.arange(1, 121)
+    codes[np.add.outer(np.arange(0, 120, 20), [0, 5, 10, 16]).ravel()] = 0
+    assert len(runs(codes, np.arange(0, 121, 20))) == 0
 
 
 def test_no_documents_and_repeated_ids(spark):
