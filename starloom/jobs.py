@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from .operators.aggregate import distinct_count, unit_totals
 from .operators.baskets import bought_together
 from .operators.enrich import bounded_broadcast, lookup, unique_lookup
+from .operators.profile import column_profile
 from .operators.quality import key_check as key_check_report
 from .operators.quality import orphan_keys
 from .operators.reports import (
@@ -44,6 +45,12 @@ def scan_source(spark: SparkSession, folder: str) -> DataFrame:
     return scan_report(read_raw(spark, folder))
 
 
+def source_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs, distinct values, stored defaults and range of every column of the raw tables."""
+    keys = [*RETAIL.fact_keys, *(d.key for d in RETAIL.dimensions)]
+    return column_profile(read_raw(spark, folder).tables, keys)
+
+
 def fill_defaults(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_raw(spark, folder, ["store_sales"])
     return fill_with_defaults(raw["store_sales"], keys=RETAIL.fact_keys)

@@ -465,6 +465,20 @@ SELECT r.i AS ss_item_sk, CAST(r.r AS INTEGER) AS rank, r.j AS partner_item_sk,
 FROM ranked r JOIN held h ON r.i = h.i JOIN held p ON r.j = p.i WHERE r.r <= 10
 """
 
+def _profile_sql() -> str:
+    keys = {*RETAIL.fact_keys, *(d.key for d in RETAIL.dimensions)}
+    parts = []
+    for table, schema in RAW_SCHEMAS.items():
+        for f in schema.fields:
+            kind = f.dataType.simpleString()
+            default = {"string": "'UNKNOWN'", "date": "DATE '1990-01-01'"}.get(kind, "-1" if f.name in keys else "0")
+            parts.append(f"""SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS row_count,
+                count(*) - count({f.name}) AS null_count, count(DISTINCT {f.name}) AS distinct_count,
+                count(*) FILTER ({f.name} = {default}) AS default_count,
+                CAST(min({f.name}) AS VARCHAR) AS min_value, CAST(max({f.name}) AS VARCHAR) AS max_value FROM {table}""")
+    return " UNION ALL ".join(parts)
+
+
 ORACLE_SQL: dict[str, str] = {
     "scan_source": _scan_sql(),
     "fill_defaults": FILLED_FACT_SQL,
@@ -475,6 +489,7 @@ ORACLE_SQL: dict[str, str] = {
     "dim_store": _dimension_sql("store"),
     "dim_category": _derived_sql("d_item_category"),
     "dim_city": _derived_sql("d_store_city"),
+    "source_profile": _profile_sql(),
     "dim_country": _derived_sql("d_store_country"),
     "audit_customer": _audit_sql("customer"),
     "audit_date": _audit_sql("date"),
