@@ -6,10 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ByteType, DataType, IntegerType, LongType, ShortType, StructType
 from pyspark.errors import AnalysisException
 
-from .schemas import RAW_SCHEMAS
+from .schemas import OTHER_NAMES, RAW_SCHEMAS
+
+_WHOLE = (ByteType(), ShortType(), IntegerType(), LongType())  # from narrow to wide
 
 
 class SchemaMismatch(ValueError):
@@ -17,9 +19,10 @@ class SchemaMismatch(ValueError):
 
 
 def table_path_candidates(folder: str, name: str) -> list[str]:
-    """A table is either a single file `<name>.parquet` or a folder `<name>/`."""
+    """A table is either a single file `<name>.parquet` or a folder `<name>/`; the names that
+    source systems use for it come after its own."""
     base = folder.rstrip("/")
-    return [f"{base}/{name}.parquet", f"{base}/{name}"]
+    return [path for n in (name, *OTHER_NAMES.get(name, ())) for path in (f"{base}/{n}.parquet", f"{base}/{n}")]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,13 +36,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"table {name!r} not found in {folder!r}: {errors}")
 
 
+def fits(actual: DataType, declared: DataType) -> bool:
+    """Whether every value of `actual` is one of `declared`: the same type or a narrower whole number."""
+    if actual in _WHOLE and declared in _WHOLE:
+        return _WHOLE.index(actual) <= _WHOLE.index(declared)
+    return actual == declared
+
+
 def validate_schema(df: DataFrame, declared: StructType, table: str) -> None:
     actual = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for f in declared.fields:
         if f.name not in actual:
             problems.append(f"missing column {f.name}")
-        elif actual[f.name] != f.dataType:
+        elif not fits(actual[f.name], f.dataType):
             problems.append(
                 f"column {f.name} is {actual[f.name].simpleString()}, "
                 f"declared {f.dataType.simpleString()}")
@@ -50,12 +60,14 @@ def validate_schema(df: DataFrame, declared: StructType, table: str) -> None:
 def read_validated(spark: SparkSession, folder: str, name: str,
                    declared: StructType | None = None, project: bool = True) -> DataFrame:
     """Read a table, check it against its declared schema and optionally keep
-    only the declared columns, in declared order."""
+    only the declared columns, in declared order and with the declared types."""
     declared = declared if declared is not None else RAW_SCHEMAS[name]
     df = read_table(spark, folder, name)
     validate_schema(df, declared, name)
     if project:
-        df = df.select(*[F.col(f.name) for f in declared.fields])
+        actual = df.schema
+        df = df.select(*[F.col(f.name) if actual[f.name].dataType == f.dataType else F.col(f.name).cast(f.dataType)
+                         for f in declared.fields])
     return df
 
 

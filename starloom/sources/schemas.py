@@ -1,7 +1,7 @@
 """Declared schemas of the five raw retail tables.
 
-A raw table may carry extra columns; every declared column must be present
-with exactly the declared type.
+A raw table may carry extra columns; every declared column must be present with the
+declared type, or with a narrower whole-number type, which is widened when read.
 """
 
 from __future__ import annotations
@@ -81,3 +81,6 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "store": STORE,
     "date_dim": DATE_DIM,
 }
+
+# Names under which some source systems export a table.
+OTHER_NAMES: dict[str, tuple[str, ...]] = {"store_customer": ("customer",)}
