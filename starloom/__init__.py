@@ -8,6 +8,6 @@ plan; see `starloom.jobs` for the named jobs and `starloom.plans` for the
 entry points that write.
 """
 
-from .spec import RETAIL, RetailSpec
+from .spec import RETAIL, StarSpec
 
-__all__ = ["RETAIL", "RetailSpec"]
+__all__ = ["RETAIL", "StarSpec"]

@@ -479,6 +479,21 @@ def _profile_sql() -> str:
     return " UNION ALL ".join(parts)
 
 
+# Each supplier's days of order lines, with its name.
+_SUPPLIER_DAYS_SQL = """
+WITH lines AS (
+    SELECT coalesce(CAST(l_shipdate AS DATE), DATE '1990-01-01') AS ship_date, coalesce(l_suppkey, -1) AS l_suppkey,
+           coalesce(l_partkey, -1) AS p, l_orderkey AS o,
+           CASE WHEN l_quantity IS NULL OR isnan(l_quantity) THEN 0 ELSE l_quantity END AS q,
+           CASE WHEN l_extendedprice IS NULL OR isnan(l_extendedprice) THEN 0 ELSE l_extendedprice END AS e
+    FROM lineitem)
+SELECT ship_date, l_suppkey, coalesce(any_value(s_name), 'UNKNOWN') AS s_name, count(*) AS line_count,
+       count(DISTINCT p) AS cnt_dist_l_partkey, count(DISTINCT o) AS cnt_dist_l_orderkey,
+       sum(q) AS sum_l_quantity, sum(e) AS sum_l_extendedprice, avg(q) AS avg_l_quantity, avg(e) AS avg_l_extendedprice
+FROM lines LEFT JOIN supplier ON s_suppkey = l_suppkey GROUP BY ALL
+"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "scan_source": _scan_sql(),
     "fill_defaults": FILLED_FACT_SQL,
@@ -532,6 +547,7 @@ ORACLE_SQL: dict[str, str] = {
     "catalog_tables": _catalog_sql(),
     "warehouse_invariants": _INVARIANTS_SQL,
     "warehouse_reports": _reports_sql(),
+    "order_warehouse_build": _SUPPLIER_DAYS_SQL,
     "sink_overwrite": _fact_sql(),
     "sink_partitioned": _PARTITIONED_SQL,
     "streaming_fact_sales": _fact_sql(),

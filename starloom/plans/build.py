@@ -17,6 +17,9 @@ the lineage a lost executor would otherwise have to replay):
 
 Independent writes within a stage are submitted as concurrent Spark jobs.
 
+A build follows its description (`spec.StarSpec`), so other stars get their tables the
+same way; the numbers above are those of the retail star.
+
 Every table is written with overwrite, so rerunning after a stop leaves the
 same sixteen tables as an uninterrupted run.
 """
@@ -30,12 +33,12 @@ from ..operators.quality import enforce, key_check
 from ..session import new_work_dir
 from ..sources.parquet import RawTables, read_raw, table_path_candidates
 from ..sources.sinks import ensure_not_input, write_table, write_tables
-from ..spec import RETAIL, RetailSpec
+from ..spec import RETAIL, StarSpec
 from .loads import BUILDING, BUILT, record
 from .model import RetailModel
 
 
-def input_paths(input_dir: str, spec: RetailSpec = RETAIL) -> list[str]:
+def input_paths(input_dir: str, spec: StarSpec = RETAIL) -> list[str]:
     paths = [input_dir]
     for t in spec.raw_tables:
         paths += table_path_candidates(input_dir, t)
@@ -55,7 +58,7 @@ def table_counts(spark: SparkSession, folder: str, tables) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, input_dir: str, output_dir: str,
                     shuffle_partitions: int | None = None, mode: str = "raise",
-                    spec: RetailSpec = RETAIL, work_dir: str | None = None,
+                    spec: StarSpec = RETAIL, work_dir: str | None = None,
                     files: int | None = None, parallel: int = 4) -> DataFrame:
     """Build the warehouse and return (table_name, row_count) as read back.
 
@@ -77,7 +80,7 @@ def build_warehouse(spark: SparkSession, input_dir: str, output_dir: str,
 
 
 def build_from_raw(spark: SparkSession, raw: RawTables, output_dir: str, mode: str = "raise",
-                   spec: RetailSpec = RETAIL, work_dir: str | None = None,
+                   spec: StarSpec = RETAIL, work_dir: str | None = None,
                    files: int | None = None, parallel: int = 4, fact_by_day: bool = False) -> DataFrame:
     """Build the warehouse from already-read raw tables (see `build_warehouse`).
 
@@ -114,8 +117,9 @@ def build_from_raw(spark: SparkSession, raw: RawTables, output_dir: str, mode: s
     write_tables([(model.daily(a.entity, source=fact), f"{out}/{a.output_table}")
                   for a in spec.daily], parallel, files)
 
-    store_daily = spark.read.parquet(f"{out}/{spec.daily_for(spec.ma_entity).output_table}")
-    write_table(model.moving_averages(daily=store_daily), f"{out}/{spec.ma_output}", files=files)
+    if spec.ma_output:
+        store_daily = spark.read.parquet(f"{out}/{spec.daily_for(spec.ma_entity).output_table}")
+        write_table(model.moving_averages(daily=store_daily), f"{out}/{spec.ma_output}", files=files)
     record(spark, out, BUILT)
 
     return table_counts(spark, out, spec.warehouse_tables)

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from ..spec import RETAIL, RetailSpec
+from ..spec import RETAIL, StarSpec
 
 CLOSE = 1e-9   # relative difference up to which two doubles are equal
 
 
-def table_keys(spec: RetailSpec = RETAIL) -> dict[str, list[str]]:
+def table_keys(spec: StarSpec = RETAIL) -> dict[str, list[str]]:
     """The columns that name a row of each table; the fact has none."""
     keys = {t: [d.key] for d in spec.dimensions for t in (d.output_table, d.audit_table)}
     keys |= {dd.output_table: [dd.value_col] for dd in spec.derived}
@@ -21,7 +21,7 @@ def table_keys(spec: RetailSpec = RETAIL) -> dict[str, list[str]]:
     return {**keys, spec.ma_output: [spec.ma_entity, spec.date_col], spec.fact_output: []}
 
 
-def with_labels(spark: SparkSession, folder: str, table: str, spec: RetailSpec = RETAIL) -> DataFrame:
+def with_labels(spark: SparkSession, folder: str, table: str, spec: StarSpec = RETAIL) -> DataFrame:
     """A table of a warehouse with the text that each generated key stands for in its place."""
     out = spark.read.parquet(f"{folder}/{table}")
     for dd in spec.derived:
@@ -61,7 +61,7 @@ def _row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
                     total(F.greatest(F.col("_new") - F.col("_old"), one - one)).alias("added"), F.lit(0).cast("long").alias("changed"))
 
 
-def compare_warehouses(spark: SparkSession, before: str, after: str, spec: RetailSpec = RETAIL) -> DataFrame:
+def compare_warehouses(spark: SparkSession, before: str, after: str, spec: StarSpec = RETAIL) -> DataFrame:
     """For each table the rows before and after, and how many were removed, added and changed.
 
     Rows are matched by the table's key and compared in all other columns; null equals null.
@@ -77,7 +77,7 @@ def compare_warehouses(spark: SparkSession, before: str, after: str, spec: Retai
 
 
 def table_totals(spark: SparkSession, folder: str, quantity: str = "ss_quantity", paid: str = "ss_net_paid",
-                 spec: RetailSpec = RETAIL) -> DataFrame:
+                 spec: StarSpec = RETAIL) -> DataFrame:
     """Rows of every table as read back, and units and net paid of the tables that hold them."""
     daily, parts = {a.output_table for a in spec.daily}, []
     for table in spec.warehouse_tables:

@@ -14,11 +14,11 @@ from ..session import new_work_dir
 from ..sources.catalog import declare_tables, describe_tables
 from ..sources.parquet import read_raw
 from ..sources.sinks import write_table
-from ..spec import RETAIL
+from ..spec import ORDERS, RETAIL
 from .build import build_warehouse, input_paths
 from .invariants import validate_warehouse
 from .model import RetailModel
-from .reports import SALES_BY_YEAR, business_reports, open_warehouse, warehouse_sql
+from .reports import SALES_BY_YEAR, business_reports, named_daily, open_warehouse, warehouse_sql
 from .sample import sample_dataset
 
 
@@ -49,6 +49,13 @@ def warehouse_invariants_job(spark: SparkSession, folder: str) -> DataFrame:
     return validate_warehouse(spark, read_raw(spark, folder), out)
 
 
+def order_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse of order lines from its description; each supplier's days with its name."""
+    out = new_work_dir(spark, "order-warehouse")
+    build_warehouse(spark, folder, out, spec=ORDERS).collect()
+    return named_daily(spark, out, "supplier", "s_name", ORDERS)
+
+
 def catalog_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     """Declare the twelve queryable tables over a fresh build, twice, and describe them."""
     out = built_warehouse(spark, folder)

@@ -13,7 +13,7 @@ from ..functions.fill import fill_defaults
 from ..operators.quality import enforce
 from ..operators.timeseries import activity_bounds, calendar_spine
 from ..sources.parquet import RawTables
-from ..spec import RETAIL, RetailSpec
+from ..spec import RETAIL, StarSpec
 
 
 def _row(name: str, passed) -> DataFrame:
@@ -34,7 +34,7 @@ def _side_by_side(*frames: DataFrame) -> DataFrame:
 
 
 def warehouse_checks(spark: SparkSession, raw: RawTables, folder: str,
-                     spec: RetailSpec = RETAIL) -> DataFrame:
+                     spec: StarSpec = RETAIL) -> DataFrame:
     t = {name: spark.read.parquet(f"{folder.rstrip('/')}/{name}") for name in spec.warehouse_tables}
     fact_raw = raw[spec.fact_table]
     fact = t[spec.fact_output]
@@ -94,7 +94,7 @@ def warehouse_checks(spark: SparkSession, raw: RawTables, folder: str,
 
 
 def validate_warehouse(spark: SparkSession, raw: RawTables, folder: str, mode: str = "raise",
-                       spec: RetailSpec = RETAIL) -> DataFrame:
+                       spec: StarSpec = RETAIL) -> DataFrame:
     """Run the checks; raise on a failure unless `mode` is "warn"."""
     rows = enforce(warehouse_checks(spark, raw, folder, spec), mode, "warehouse invariants")
     return spark.createDataFrame([(r["check_name"], bool(r["passed"])) for r in rows],

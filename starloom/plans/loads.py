@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.keys import assign_keys
-from ..spec import RETAIL, RetailSpec
+from ..spec import RETAIL, StarSpec
 from .model import RetailModel
 
 BUILDING, BUILT, READY, DONE = "building", "built", "ready", "done"
@@ -58,7 +58,7 @@ def record(spark: SparkSession, warehouse: str, event: str, batch_id: str = "",
      .coalesce(1).write.mode("append").parquet(f"{warehouse}/_loads"))
 
 
-def stored_keys(spark: SparkSession, warehouse: str, model: RetailModel, spec: RetailSpec = RETAIL) -> dict[str, DataFrame]:
+def stored_keys(spark: SparkSession, warehouse: str, model: RetailModel, spec: StarSpec = RETAIL) -> dict[str, DataFrame]:
     """(value, key) of each derived attribute: stored keys stay, and values that the raw
     dimension has gained are numbered after the highest."""
     out = {}

@@ -24,7 +24,7 @@ from ..operators.derive import attach_key, derive_dimension, value_keys
 from ..operators.enrich import bounded_broadcast, lookup, unique_lookup
 from ..operators.timeseries import activity_bounds, calendar_spine, gap_fill, moving_averages
 from ..sources.parquet import RawTables
-from ..spec import RETAIL, UNKNOWN_DATE, UNKNOWN_KEY, RetailSpec
+from ..spec import RETAIL, UNKNOWN_DATE, UNKNOWN_KEY, StarSpec
 
 
 class RetailModel:
@@ -36,7 +36,7 @@ class RetailModel:
     already-written (value, key) tables, whose keys are then reused.
     """
 
-    def __init__(self, raw: RawTables, spec: RetailSpec = RETAIL,
+    def __init__(self, raw: RawTables, spec: StarSpec = RETAIL,
                  keysets: DataFrame | None = None,
                  value_keys: dict[str, DataFrame] | None = None):
         self.raw = raw
@@ -63,8 +63,12 @@ class RetailModel:
 
         Looked up in the raw calendar, which for any key gives the same date as
         the conformed date dimension (a placeholder's filled date is the
-        sentinel), without first collecting the fact's date keys.
+        sentinel), without first collecting the fact's date keys. A star whose
+        fact has a day of its own needs no calendar.
         """
+        if self.spec.own_day:
+            day = F.coalesce(F.col(self.spec.own_day).cast("date"), F.lit(UNKNOWN_DATE).cast("date"))
+            return self.base_fact.withColumn(self.spec.date_col, day)
         d = self.spec.dimension("date")
         return lookup(self.base_fact, self.calendar(), d.fact_key, d.key,
                       {"d_date": self.spec.date_col},
@@ -88,7 +92,7 @@ class RetailModel:
 
     @cached_property
     def keysets(self) -> DataFrame:
-        """All four key sets from one pass over four fact columns."""
+        """The key sets of all dimensions from one pass over their fact columns."""
         pairs = F.explode(F.array(*[
             F.struct(F.lit(d.name).alias("dimension"), F.col(d.fact_key).alias("key"))
             for d in self.spec.dimensions])).alias("p")
@@ -153,15 +157,14 @@ class RetailModel:
         dims = dims or {}
         out = self.dated_fact if lines is None else lines
         added = [self.spec.date_col]
-        lead = [self.spec.dimension("date").fact_key]
-        for name in ("item", "store"):
-            derived = self.spec.derived_of(name)
+        lead = [d.fact_key for d in self.spec.dimensions if d.name == "date"]
+        for d in self.spec.dimensions:
+            derived = self.spec.derived_of(d.name)
             if not derived:
                 continue
-            d = self.spec.dimension(name)
-            dim = dims.get(name)
+            dim = dims.get(d.name)
             if dim is None:
-                dim = self.keyed_raw(name)
+                dim = self.keyed_raw(d.name)
             cols = {dd.parent_key_col: dd.fact_key_col for dd in derived}
             out = lookup(out, dim, d.fact_key, d.key, cols,
                          defaults={c: UNKNOWN_KEY for c in cols.values()})

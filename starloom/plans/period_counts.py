@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.sinks import write_table
-from ..spec import RETAIL, RetailSpec
+from ..spec import RETAIL, StarSpec
 
 PERIODS = ("day", "month", "quarter", "year")
 # What is counted, and the column of the sales lines that holds it.
@@ -31,7 +31,7 @@ _COUNTS = ("store string, period string, period_start date, line_count bigint, "
            + ", ".join(f"{name} bigint" for name in COUNTED) + ", year int")
 
 
-def add_lines(path: str, lines: DataFrame, load: str, spec: RetailSpec = RETAIL) -> None:
+def add_lines(path: str, lines: DataFrame, load: str, spec: StarSpec = RETAIL) -> None:
     """Add filled, dated sales `lines` to the counts kept at `path`.
 
     `load` names this delivery; the same name must bring the same lines. No lines of

@@ -21,7 +21,7 @@ from ..operators.enrich import bounded_broadcast, lookup
 from ..session import new_work_dir
 from ..sources.parquet import RawTables
 from ..sources.sinks import write_table
-from ..spec import RETAIL, UNKNOWN_KEY, UNKNOWN_LABEL, RetailSpec
+from ..spec import RETAIL, UNKNOWN_KEY, UNKNOWN_LABEL, StarSpec
 from .build import table_counts
 from .incremental import RESTATED, finish_ready, publish, stored_by_day, write_members
 from .loads import DONE, READY, record
@@ -31,7 +31,7 @@ class ChangedCalendar(ValueError):
     """The delivered calendar gives loaded sales another day; the warehouse must be built again."""
 
 
-def refresh_dimensions(spark: SparkSession, warehouse_dir: str, dims: RawTables, spec: RetailSpec = RETAIL) -> DataFrame:
+def refresh_dimensions(spark: SparkSession, warehouse_dir: str, dims: RawTables, spec: StarSpec = RETAIL) -> DataFrame:
     """Apply the raw dimension tables `dims` to the warehouse; returns (table_name, row_count).
 
     The calendar may gain days, but not change the day of a key that sales use.
@@ -66,7 +66,7 @@ def refresh_dimensions(spark: SparkSession, warehouse_dir: str, dims: RawTables,
     return table_counts(spark, out, spec.warehouse_tables)
 
 
-def _days_with_changes(daily: DataFrame, before: DataFrame, after: DataFrame, d, spec: RetailSpec) -> DataFrame:
+def _days_with_changes(daily: DataFrame, before: DataFrame, after: DataFrame, d, spec: StarSpec) -> DataFrame:
     """The sale days of members whose generated keys differ between two states of a dimension."""
     columns = [dd.parent_key_col for dd in spec.derived_of(d.name)]
     changed = after.select(d.key, *columns).join(before.select(d.key, *columns), [d.key, *columns], "left_anti")
@@ -74,7 +74,7 @@ def _days_with_changes(daily: DataFrame, before: DataFrame, after: DataFrame, d,
     return daily.select(spec.date_col, d.fact_key).join(members, d.fact_key, "left_semi").select(spec.date_col)
 
 
-def _with_new_keys(lines: DataFrame, staged, spec: RetailSpec) -> DataFrame:
+def _with_new_keys(lines: DataFrame, staged, spec: StarSpec) -> DataFrame:
     """Fact lines with the generated keys that their members have now."""
     columns = lines.columns
     for d in spec.dimensions:
@@ -85,7 +85,7 @@ def _with_new_keys(lines: DataFrame, staged, spec: RetailSpec) -> DataFrame:
     return lines.select(*columns)
 
 
-def units_by_stored_labels(spark: SparkSession, warehouse_dir: str, spec: RetailSpec = RETAIL) -> DataFrame:
+def units_by_stored_labels(spark: SparkSession, warehouse_dir: str, spec: StarSpec = RETAIL) -> DataFrame:
     """Lines and units for each combination of category, city and country, read through the
     generated keys on the fact lines."""
     keys = [dd.fact_key_col for dd in spec.derived]

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.aggregate import unit_totals
+from ..operators.enrich import lookup
 from ..operators.reports import top_members, unknown_total
 from ..sources.catalog import register_views
-from ..spec import RETAIL, UNKNOWN_LABEL, RetailSpec
+from ..spec import RETAIL, UNKNOWN_LABEL, StarSpec
 
 # Report name -> (dimension, daily entity, name columns, top-k or None for unknown totals).
 BUSINESS_REPORTS = (
@@ -27,7 +28,7 @@ BUSINESS_REPORTS = (
 )
 
 
-def report_query(name: str, spec: RetailSpec = RETAIL) -> str:
+def report_query(name: str, spec: StarSpec = RETAIL) -> str:
     """The text of a report: units of each key first, then the names of the keys that count."""
     _, dim_name, entity, names, k = next(r for r in BUSINESS_REPORTS if r[0] == name)
     d = spec.dimension(dim_name)
@@ -58,7 +59,7 @@ SALES_BY_YEAR = """
     GROUP BY 1, 2, 3"""
 
 
-def open_warehouse(spark: SparkSession, folder: str, spec: RetailSpec = RETAIL) -> dict:
+def open_warehouse(spark: SparkSession, folder: str, spec: StarSpec = RETAIL) -> dict:
     """Register the twelve non-audit tables of a built warehouse as views."""
     return register_views(spark, folder, spec.queryable_tables)
 
@@ -73,7 +74,7 @@ def report_sql(spark: SparkSession, name: str) -> DataFrame:
     return warehouse_sql(spark, report_query(name))
 
 
-def report(spark: SparkSession, name: str, spec: RetailSpec = RETAIL) -> DataFrame:
+def report(spark: SparkSession, name: str, spec: StarSpec = RETAIL) -> DataFrame:
     """One report over the opened warehouse, in its own columns."""
     _, dim_name, entity, names, k = next(r for r in BUSINESS_REPORTS if r[0] == name)
     d = spec.dimension(dim_name)
@@ -85,7 +86,19 @@ def report(spark: SparkSession, name: str, spec: RetailSpec = RETAIL) -> DataFra
     return top_members(totals, dim, entity, d.key, names, k)
 
 
-def business_reports(spark: SparkSession, folder: str, spec: RetailSpec = RETAIL) -> DataFrame:
+def named_daily(spark: SparkSession, folder: str, dimension: str, label: str, spec: StarSpec = RETAIL) -> DataFrame:
+    """A dimension's daily aggregate with the member's `label` after its key and the lines as line_count."""
+    d = spec.dimension(dimension)
+    daily = spark.read.parquet(f"{folder}/{spec.daily_for(d.fact_key).output_table}")
+    members = spark.read.parquet(f"{folder}/{d.output_table}")
+    lines = f"count_{spec.count_col}"
+    head = [spec.date_col, d.fact_key]
+    rest = [c for c in daily.columns if c not in (*head, lines)]
+    return (lookup(daily, members, d.fact_key, d.key, {label: label}, {label: UNKNOWN_LABEL})
+            .select(*head, label, F.col(lines).alias("line_count"), *rest))
+
+
+def business_reports(spark: SparkSession, folder: str, spec: StarSpec = RETAIL) -> DataFrame:
     """All six reports as (report, rank, entity_sk, name_1, name_2, sum_sold).
 
     Each report has at most 20 rows, so ranking them in one window is bounded.

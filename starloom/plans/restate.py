@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..session import new_work_dir
 from ..sources.parquet import RawTables
 from ..sources.sinks import write_table
-from ..spec import RETAIL, RetailSpec
+from ..spec import RETAIL, StarSpec
 from .build import table_counts
 from .incremental import RESTATED, finish_ready, merge_daily, publish, write_members
 from .loads import DONE, READY, record
@@ -26,7 +26,7 @@ from .model import RetailModel
 
 
 def restate_days(spark: SparkSession, warehouse_dir: str, dims: RawTables, lines: DataFrame, days: DataFrame,
-                 spec: RetailSpec = RETAIL) -> DataFrame:
+                 spec: StarSpec = RETAIL) -> DataFrame:
     """Replace everything that the warehouse holds for `days` (a column of dates) by raw sales `lines`.
 
     A day without lines is emptied. Lines of any other day are refused. `dims` holds the raw
@@ -67,13 +67,13 @@ def restate_days(spark: SparkSession, warehouse_dir: str, dims: RawTables, lines
     return table_counts(spark, out, spec.warehouse_tables)
 
 
-def write_months(daily: DataFrame, path: str, only_these: bool = False, spec: RetailSpec = RETAIL) -> None:
+def write_months(daily: DataFrame, path: str, only_these: bool = False, spec: StarSpec = RETAIL) -> None:
     """Write a daily table with one subfolder for each sale month; with `only_these`, months
     that `daily` has no rows of keep their files."""
     write_table(daily.withColumn("month", F.trunc(spec.date_col, "month")), path, partition_by=["month"], replace_partitions=only_these)
 
 
-def refresh_months(path: str, fact: DataFrame, lines: DataFrame, entity: str, spec: RetailSpec = RETAIL) -> None:
+def refresh_months(path: str, fact: DataFrame, lines: DataFrame, entity: str, spec: StarSpec = RETAIL) -> None:
     """Bring a daily table written by `write_months` up to date with `lines`, which `fact` already
     holds. Only the months of these lines are read and replaced, so repeating it changes nothing."""
     spark = fact.sparkSession

@@ -60,9 +60,12 @@ def validate_schema(df: DataFrame, declared: StructType, table: str) -> None:
 def read_validated(spark: SparkSession, folder: str, name: str,
                    declared: StructType | None = None, project: bool = True) -> DataFrame:
     """Read a table, check it against its declared schema and optionally keep
-    only the declared columns, in declared order and with the declared types."""
-    declared = declared if declared is not None else RAW_SCHEMAS[name]
+    only the declared columns, in declared order and with the declared types.
+    A table that nothing declares is taken as it is."""
+    declared = declared if declared is not None else RAW_SCHEMAS.get(name)
     df = read_table(spark, folder, name)
+    if declared is None:
+        return df
     validate_schema(df, declared, name)
     if project:
         actual = df.schema

@@ -1,4 +1,4 @@
-"""Declarative description of the retail star schema.
+"""Declarative descriptions of star schemas: retail sales and order lines.
 
 Everything the warehouse job needs to know about its inputs and outputs lives
 here: which raw table feeds which dimension, the fact column that points at it,
@@ -53,10 +53,17 @@ class DailyAggregate:
 
 
 @dataclass(frozen=True)
-class RetailSpec:
+class StarSpec:
+    """One fact with its dimensions; the defaults describe the retail star.
+
+    The fact's day comes from a dimension named "date", or from a column of the fact
+    itself, `own_day`. A star without `ma_output` has no moving averages.
+    """
+
     fact_table: str = "store_sales"
     fact_output: str = "f_store_sales"
     date_col: str = "ss_d_date"
+    own_day: str | None = None
     quantity_col: str = "ss_quantity"
     ticket_col: str = "ss_ticket_number"
     count_col: str = "ss_item_sk"
@@ -100,7 +107,7 @@ class RetailSpec:
     ma_windows: tuple[tuple[str, int], ...] = (
         ("7d_ma_quantity", 7), ("1m_ma_quantity", 30), ("1q_ma_quantity", 90),
     )
-    ma_output: str = "a_store_sales_store_quantity_ma"
+    ma_output: str | None = "a_store_sales_store_quantity_ma"
     # Columns checked for uniqueness before the build: (table, column).
     key_checks: tuple[tuple[str, str], ...] = (
         ("store_customer", "c_customer_sk"),
@@ -132,19 +139,46 @@ class RetailSpec:
 
     @property
     def warehouse_tables(self) -> list[str]:
-        """The sixteen output tables in write order."""
+        """The output tables in write order."""
         return ([d.output_table for d in self.dimensions]
                 + [d.output_table for d in self.derived]
                 + [self.fact_output]
                 + [d.audit_table for d in self.dimensions]
                 + [a.output_table for a in self.daily]
-                + [self.ma_output])
+                + ([self.ma_output] if self.ma_output else []))
 
     @property
     def queryable_tables(self) -> list[str]:
-        """The twelve non-audit tables that reports and the catalog see."""
+        """The non-audit tables that reports and the catalog see."""
         audits = {d.audit_table for d in self.dimensions}
         return [t for t in self.warehouse_tables if t not in audits]
 
 
-RETAIL = RetailSpec()
+RETAIL = StarSpec()
+
+# Order lines by the day they were shipped, with the parts and suppliers they name.
+ORDERS = StarSpec(
+    fact_table="lineitem",
+    fact_output="f_order_lines",
+    date_col="ship_date",
+    own_day="l_shipdate",
+    quantity_col="l_quantity",
+    ticket_col="l_orderkey",
+    count_col="l_orderkey",
+    fact_drop=(),
+    dimensions=(
+        Dimension("part", "part", "p_partkey", "l_partkey", "d_part", "d_part_invalid"),
+        Dimension("supplier", "supplier", "s_suppkey", "l_suppkey", "d_supplier", "d_supplier_invalid"),
+    ),
+    derived=(
+        DerivedDimension("part", "p_brand", "pb_brand", "pb_brand_sk", "p_brand_sk", "l_part_brand_sk", "p_brand"),
+    ),
+    measures=("l_quantity", "l_extendedprice"),
+    daily=(
+        DailyAggregate("l_suppkey", ("l_partkey", "l_orderkey"), "a_order_lines_supplier_lvl"),
+        DailyAggregate("l_partkey", ("l_suppkey", "l_orderkey"), "a_order_lines_part_lvl"),
+    ),
+    ma_output=None,
+    key_checks=(("part", "p_partkey"), ("supplier", "s_suppkey")),
+    raw_tables=("lineitem", "part", "supplier"),
+)

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-RAW_TABLES = ("store_sales", "store_customer", "item", "store", "date_dim")
+RAW_TABLES = ("store_sales", "store_customer", "item", "store", "date_dim", "lineitem", "part", "supplier")
 
 
 def data_dir(scale: str) -> str:
