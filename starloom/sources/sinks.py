@@ -69,8 +69,7 @@ def write_table(df: DataFrame, path: str, files: int | None = None,
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-        if replace_partitions:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer = writer.option("partitionOverwriteMode", "dynamic" if replace_partitions else "static")
     writer.parquet(path)
 
 
