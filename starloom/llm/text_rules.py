@@ -2,11 +2,15 @@
 
 Every document gets rule statistics: words, symbols, repeated lines, words in
 repeated passages, shares of capitals, digits and marks. Two plain rules reject
-texts that are too short or repeat themselves. For the rest, random trees split a
-bounded sample by random statistics at random values; a document that few splits
-set apart from all others is an anomaly. The mean path length below which a
-document is rejected is calibrated on labelled rows, so that nearly all rows
-labelled good stay.
+texts that are too short or repeat themselves. For the rest, random trees split the
+labelled documents by random statistics at random values; a document that few splits
+set apart from all others is an anomaly.
+
+As in every isolation forest, the splits of one tree follow a few rows drawn from all;
+more of them would hide the anomalies among each other. Every labelled row then falls
+through every tree, and how many end in a leaf gives the leaf's path length. The mean
+path length below which a document is rejected follows from all rows labelled good, so
+that nearly all of them stay.
 
 Words are runs of characters other than ASCII white space. A null text has no
 words. Empty tables give empty results; without labels of both kinds only the
@@ -21,7 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .words import byte_set, cut_words, mixed, slices, span_hashes, window_hashes
@@ -31,10 +35,10 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
 TREES = 200
-TREE_ROWS = 256          # rows that each tree splits
+TREE_ROWS = 256          # rows that the splits of one tree follow, and that all labelled rows weigh there
 TREE_BAD_ROWS = 8        # of these, rows labelled bad: few, so that they are set apart early
-SAMPLE_ROWS = 20_000     # labelled rows used at most, for the trees and the threshold
 GOOD_KEPT = 0.997        # share of good labelled rows that the threshold keeps
+STEPS = 1000             # steps between two whole path lengths, for the threshold
 
 _NEWLINE = byte_set((0x0A, 0x0A))
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -107,7 +111,7 @@ def rule_features(counts: pd.DataFrame) -> np.ndarray:
 
 
 class Forest(NamedTuple):
-    """Trees as arrays [tree, node]; a leaf's children are itself."""
+    """Trees as arrays [tree, node]; a leaf's children are itself. `length` is a leaf's path length."""
 
     feature: np.ndarray
     value: np.ndarray
@@ -115,13 +119,16 @@ class Forest(NamedTuple):
     length: np.ndarray
 
 
-def _usual_length(n: int) -> float:
+def _usual_length(n: np.ndarray) -> np.ndarray:
     """The mean path length of an unsuccessful search in a random binary tree of n rows."""
-    return 0.0 if n < 2 else 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n
+    many = np.maximum(n, 2)
+    usual = 2 * (np.log(many - 1) + np.euler_gamma) - 2 * (many - 1) / many
+    return usual * np.clip(n - 1, 0, 1)
 
 
 def grow(rows: np.ndarray, good: np.ndarray, trees: int = TREES, seed: int = 7) -> Forest:
-    """Split random subsets of `rows` by random features at random values."""
+    """Split random subsets of `rows` by random features at random values. The length of a
+    leaf is its depth as yet."""
     rng = np.random.default_rng(seed)
     depth = int(np.ceil(np.log2(TREE_ROWS)))
     kinds = [(rows[good], TREE_ROWS - TREE_BAD_ROWS), (rows[~good], TREE_BAD_ROWS)]
@@ -138,7 +145,7 @@ def grow(rows: np.ndarray, good: np.ndarray, trees: int = TREES, seed: int = 7)
             forest.child[t, node] = node
             forest.value[t, node] = np.inf
             if level == depth or not len(varied):
-                forest.length[t, node] = level + _usual_length(len(part))
+                forest.length[t, node] = level
                 continue
             f = rng.choice(varied)
             value = rng.uniform(low[f], high[f])
@@ -149,46 +156,86 @@ def grow(rows: np.ndarray, good: np.ndarray, trees: int = TREES, seed: int = 7)
     return forest
 
 
-def mean_path_length(forest: Forest, rows: np.ndarray) -> np.ndarray:
-    total = np.zeros(len(rows))
+def leaves(forest: Forest, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """For each tree the leaf that each row ends in."""
     at = np.arange(len(rows))
-    for feature, value, child, length in zip(*forest):
+    for feature, value, child, _ in zip(*forest):
         node = np.zeros(len(rows), np.int64)
         for _ in range(int(np.log2(len(feature)))):
             node = child[node] + (rows[at, feature[node]] > value[node])
-        total += length[node]
-    return total / len(forest.feature)
+        yield node
+
+
+def mean_path_length(forest: Forest, rows: np.ndarray) -> np.ndarray:
+    return sum(length[node] for length, node in zip(forest.length, leaves(forest, rows))) / len(forest.feature)
+
+
+def path_length(forest: Forest) -> Column:
+    @F.pandas_udf("double")
+    def run(*columns: pd.Series) -> pd.Series:
+        return pd.Series(mean_path_length(forest, rule_features(pd.concat(columns, axis=1, keys=COUNTS))))
 
+    return run(*COUNTS)
 
-def fit(sample: pd.DataFrame) -> tuple[Forest, float] | None:
-    """Grow a forest on labelled rows (COUNTS, quality) and find the path length
-    that all but GOOD_KEPT of the good rows exceed."""
-    rows, good = rule_features(sample), sample["quality"].to_numpy() == 1
-    if good.all() or not good.any():
+
+def leaf_rows(forest: Forest, labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How many good and how many other rows of `labelled` end in each node, as arrays [tree, node]."""
+    trees, nodes = forest.feature.shape
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros((2, trees, nodes), np.int64)
+        for batch in batches:
+            part = batch.to_pandas()
+            good = part["good"].to_numpy(bool)
+            for t, node in enumerate(leaves(forest, rule_features(part))):
+                found[0, t] += np.bincount(node[good], minlength=nodes)
+                found[1, t] += np.bincount(node[~good], minlength=nodes)
+        place = np.flatnonzero(found.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (place, *found.reshape(2, -1)[:, place])], ["place", "good", "bad"])
+
+    # At most one row for each node of the forest.
+    total = (labelled.select(*COUNTS, "good").mapInArrow(run, "place long, good long, bad long")
+             .groupBy("place").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).toPandas())
+    out = np.zeros((2, trees * nodes))
+    out[:, total["place"]] = total[["good", "bad"]].to_numpy().T
+    return tuple(out.reshape(2, trees, nodes))
+
+
+def fit(labelled: DataFrame) -> tuple[Forest, float] | None:
+    """Grow a forest on labelled rows (doc_id, COUNTS, good) and find the path length that at
+    least GOOD_KEPT of the good rows reach."""
+    n_good, n_bad = labelled.agg(F.count_if("good"), F.count_if(~F.col("good"))).first()
+    if not n_good or not n_bad:
         return None
-    forest = grow(rows, good)
-    return forest, float(np.quantile(mean_path_length(forest, rows[good]), 1 - GOOD_KEPT))
+    # About as many rows as all trees together follow; each tree draws its own among them.
+    share = F.when(F.col("good"), TREES * (TREE_ROWS - TREE_BAD_ROWS) / n_good).otherwise(TREES * TREE_BAD_ROWS / n_bad)
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(2 ** 30)) / 2 ** 30
+    drawn = labelled.filter(chance < share).toPandas().sort_values(["doc_id", "good", *COUNTS])
+    forest = grow(rule_features(drawn), drawn["good"].to_numpy(bool))
+    good, bad = leaf_rows(forest, labelled)
+    weight = good / n_good * (TREE_ROWS - TREE_BAD_ROWS) + bad / n_bad * TREE_BAD_ROWS
+    forest = forest._replace(length=forest.length + _usual_length(weight))
+
+    # Path lengths have a bound, so their steps do too.
+    step = F.floor(path_length(forest) * STEPS).alias("step")
+    steps = labelled.filter("good").select(step).groupBy("step").count().toPandas().sort_values("step")
+    below = steps["count"].cumsum() - steps["count"]
+    return forest, float(steps["step"][below <= (1 - GOOD_KEPT) * n_good].max() / STEPS)
 
 
 def judge(docs: DataFrame, labels: DataFrame, path: str) -> DataFrame:
     """Statistics of each document, `base_failed` for the plain rules, its
     `path_length` and `kept`. `path` is a new shared folder for the statistics."""
     spark = docs.sparkSession
-    document_statistics(docs).write.parquet(path)
-    counts = spark.read.parquet(path)
+    document_statistics(docs).write.parquet(f"{path}/all")
+    counts = spark.read.parquet(f"{path}/all")
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     counts = counts.withColumn("base_failed", base_failed)
-    labelled = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "quality").filter("quality is not null")
-    sample = (counts.filter("not base_failed").join(labelled, "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(SAMPLE_ROWS).toPandas())
-    model = fit(sample)
+    good = labels.filter("quality is not null").select(F.col("doc_id").cast("long").alias("doc_id"), (F.col("quality") == 1).alias("good"))
+    counts.filter("not base_failed").drop("base_failed").join(good, "doc_id").write.parquet(f"{path}/labelled")
+    model = fit(spark.read.parquet(f"{path}/labelled"))
     if model is None:
         return counts.withColumns({"path_length": F.lit(None).cast("double"), "kept": ~F.col("base_failed")})
     forest, least = model
-
-    @F.pandas_udf("double")
-    def path_length(*columns: pd.Series) -> pd.Series:
-        return pd.Series(mean_path_length(forest, rule_features(pd.concat(columns, axis=1, keys=COUNTS))))
-
-    return (counts.withColumn("path_length", path_length(*COUNTS))
+    return (counts.withColumn("path_length", path_length(forest))
             .withColumn("kept", ~F.col("base_failed") & (F.col("path_length") >= least)))

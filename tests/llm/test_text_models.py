@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 from corpora import SCHEMA, frame, odd_rows, words
+from pyspark.sql import functions as F
 
 from starloom.llm import language, quality_model, text_rules
 
@@ -91,3 +92,21 @@ def test_rules_keep_good_documents(spark, scratch):
     bad = [r.kept for r in judged if r.doc_id in quality and quality[r.doc_id] == 0]
     assert np.mean(good) > 0.98 and np.mean(bad) < 0.5
     assert text_rules.judge(spark.createDataFrame([], SCHEMA), labels, f"{scratch}/b").count() == 0
+
+
+def test_every_labelled_row_shapes_the_rules(spark, scratch):
+    """Far more rows than the trees' splits follow: all count in the leaves and for the threshold."""
+    n = 120_000
+    shapes = [F.pmod(F.xxhash64("id", F.lit(i)), F.lit(90)) for i in range(len(text_rules.COUNTS))]
+    rows = spark.range(n).select(F.col("id").alias("doc_id"), *[(100 + x).alias(c) for c, x in zip(text_rules.COUNTS, shapes)],
+                                 (F.col("id") % 10 > 0).alias("good"))
+    rows.write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    forest, least = text_rules.fit(rows)
+    good, bad = text_rules.leaf_rows(forest, rows)
+    assert set(good.sum(1)) == {n * 0.9} and set(bad.sum(1)) == {n * 0.1}
+    weight = good / (n * 0.9) * 248 + bad / (n * 0.1) * 8
+    depth = forest.length - text_rules._usual_length(weight)
+    assert np.allclose(depth, depth.round()) and depth.max() <= 8
+    lengths = rows.filter("good").select(text_rules.path_length(forest).alias("x")).toPandas()["x"]
+    assert 0.997 <= np.mean(lengths >= least) and np.mean(lengths >= least + 0.002) < 0.997
