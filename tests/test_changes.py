@@ -8,6 +8,7 @@ import pytest
 from fixture_tables import write_fixture
 from test_loads import SALES, Stopped, contents
 
+from starloom.operators import baskets
 from starloom.operators.baskets import bought_together
 from starloom.plans import incremental
 from starloom.plans.build import build_from_raw
@@ -114,3 +115,10 @@ def test_items_bought_together_with_a_large_ticket(spark):
             wanted[a, rank] = (b, n, pytest.approx(n / held[a]), pytest.approx(n / held[a] / (held[b] / total)))
     found = bought_together(spark.createDataFrame(rows, "t long, i_sk long"), "t", "i_sk", slice_items=100).collect()
     assert {(r.i_sk, r["rank"]): tuple(r)[2:] for r in found} == wanted
+
+
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "TASK_PAIRS", 1000)
+    lines = spark.range(2000).selectExpr("id div 100 as t", "id % 100 as i_sk")   # 20 tickets of 100 items
+    plan = bought_together(lines, "t", "i_sk")._jdf.queryExecution().toString()
+    assert "RepartitionByExpression [ticket" in plan and ", 200\n" in plan
