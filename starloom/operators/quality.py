@@ -44,19 +44,17 @@ def orphan_keys(fact: DataFrame, links: Sequence[tuple[str, str, DataFrame, str]
     """Non-NULL fact keys that match no dimension row, with their line counts.
 
     `links` holds (dimension name, fact key, dimension table, dimension key).
-    The fact is read once: each line is expanded into one (dimension, key) pair
-    per link and counted with a partial aggregate, so a hot key leaves each
-    task as one row. Only the per-key counts meet the dimension keys.
+    Each link reads one column of the fact and counts its keys with a partial
+    aggregate, so a hot key leaves each task as one row, and a task holds the
+    keys of one dimension at a time. Only the per-key counts meet the dimension keys.
     """
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("dimension"), F.col(fk).cast("bigint").alias("orphan_key"))
-        for name, fk, _, _ in links])).alias("p")
-    counts = (fact.select(pairs).select("p.*").where(F.col("orphan_key").isNotNull())
-              .groupBy("dimension", "orphan_key").agg(F.count(F.lit(1)).alias("line_count")))
-    known = _union_all([
-        dim.select(F.lit(name).alias("dimension"), F.col(dk).cast("bigint").alias("orphan_key"))
-        for name, _, dim, dk in links]).distinct()
-    return counts.join(known, ["dimension", "orphan_key"], "left_anti")
+    parts = []
+    for name, fact_key, dim, key in links:
+        lines = fact.select(F.col(fact_key).cast("bigint").alias("orphan_key")).where("orphan_key is not null")
+        counts = lines.groupBy("orphan_key").agg(F.count(F.lit(1)).alias("line_count"))
+        known = dim.select(F.col(key).cast("bigint").alias("orphan_key"))
+        parts.append(counts.join(known, "orphan_key", "left_anti").select(F.lit(name).alias("dimension"), "orphan_key", "line_count"))
+    return _union_all(parts)
 
 
 def enforce(report: DataFrame, mode: str = "raise", label: str = "check") -> list:

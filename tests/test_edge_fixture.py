@@ -100,3 +100,9 @@ def test_orphan_keys(spark, edge):
 
 def test_key_check_passes(spark, edge):
     assert all(r.passed for r in jobs.key_check(spark, edge).collect())
+
+
+def test_keys_of_dimensions_are_counted_apart(spark, edge):
+    """No task holds the keys of all dimensions at once."""
+    plan = jobs.fact_orphan_keys(spark, edge)._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode" not in plan and plan.count("LeftAnti") == 4
