@@ -14,10 +14,11 @@ def exact_mean(total: Column, count: Column, data_type: DecimalType) -> Column:
 
     The division runs at scale 20 and above, where an exact mean of values
     with few decimals can never sit so close to a rounding midpoint that
-    rounding twice would change the last kept digit.
+    rounding twice would change the last kept digit. It is slow, so the mean of a
+    single value, which most groups of a fine grain hold, is that value.
     """
     out = DecimalType(min(38, data_type.precision + 4), min(38, data_type.scale + 4))
-    return (total / count.cast("decimal(20,0)")).cast(out)
+    return F.when(count == 1, total.cast(out)).otherwise((total / count.cast("decimal(20,0)")).cast(out))
 
 
 def distinct_count(fact: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
