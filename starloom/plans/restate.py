@@ -12,12 +12,14 @@ is ready, and then publishes it, which the next load or restatement completes if
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from ..sources.parquet import RawTables
-from ..sources.sinks import write_table
+from ..sources.sinks import run_together, write_table
 from ..spec import RETAIL, StarSpec
 from .build import table_counts
 from .incremental import RESTATED, finish_ready, merge_daily, publish, write_members
@@ -55,9 +57,12 @@ def restate_days(spark: SparkSession, warehouse_dir: str, dims: RawTables, lines
 
     write_table(model.fact_with({d.name: staged(d.output_table) for d in spec.dimensions}), f"{stage}/{RESTATED}")
     fresh = staged(RESTATED)
-    for a in spec.daily:
+
+    def replace(a) -> None:
         kept = stored(a.output_table).join(days, day, "left_anti")
         write_table(kept.unionByName(model.daily(a.entity, source=fresh).select(*kept.columns)), f"{stage}/{a.output_table}")
+
+    run_together([partial(replace, a) for a in spec.daily])
     write_table(model.moving_averages(daily=staged(spec.daily_for(spec.ma_entity).output_table)), f"{stage}/{spec.ma_output}")
     emptied = stored(spec.fact_output).select(day).distinct().join(days, day).join(fresh.select(day).distinct(), day, "left_anti")
     write_table(emptied, f"{stage}/work/emptied")

@@ -3,6 +3,7 @@
 import os
 from collections import Counter, defaultdict
 from itertools import permutations
+from threading import Barrier
 
 import pytest
 from fixture_tables import write_fixture
@@ -74,6 +75,21 @@ def test_restated_days_equal_a_clean_build(spark, raw, scratch, monkeypatch):
     assert contents(spark, out) == contents(spark, clean)
 
 
+def test_restated_daily_tables_are_made_at_the_same_time(spark, raw, scratch, monkeypatch):
+    build_from_raw(spark, raw, scratch, fact_by_day=True)
+    before = contents(spark, scratch)
+    together, daily = Barrier(len(RETAIL.daily), timeout=60), RetailModel.daily
+
+    def meet(*args, **options):
+        together.wait()
+        return daily(*args, **options)
+
+    monkeypatch.setattr(RetailModel, "daily", meet)
+    dims = RawTables({t: df for t, df in raw.tables.items() if t != RETAIL.fact_table})
+    restate_days(spark, scratch, dims, raw[RETAIL.fact_table].filter("ss_sold_date_sk = 1"), raw["date_dim"].filter("d_date_sk = 1").select("d_date"))
+    assert contents(spark, scratch) == before
+
+
 def test_compared_warehouses(spark, raw, scratch):
     sales = raw[RETAIL.fact_table]
     build_from_raw(spark, with_sales(raw, sales.filter("ss_ticket_number != 6")), f"{scratch}/a")
